@@ -70,13 +70,14 @@ def with_stored_start(configured: DataFrame, counters: DataFrame | None) -> Data
     return joined.withColumn("start", start.cast("bigint")).drop("_stored_sent", "_stored_date")
 
 
-def with_daily_quota(started: DataFrame) -> DataFrame:
+def with_daily_quota(started: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Add ``candidate`` and ``sent_before`` over each feed-day in poll order.
 
     ``sent_before`` is ``start`` plus the alerts sent earlier that day, which
     is the number of earlier candidates capped by what the quota had left.
+    ``order`` defaults to ``polled_at``; a stream orders by arrival first.
     """
-    w = (Window.partitionBy(*FEED_KEY, "day").orderBy("polled_at")
+    w = (Window.partitionBy(*FEED_KEY, "day").orderBy(*(order or ["polled_at"]))
                .rowsBetween(Window.unboundedPreceding, -1))
     candidate = F.coalesce(_is_candidate(), F.lit(False))
     earlier = F.coalesce(F.sum(F.col("candidate").cast("bigint")).over(w), F.lit(0))
