@@ -13,7 +13,7 @@ the fields the jobs read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,33 +46,38 @@ def _variant_type(v: Column) -> Column:
 
 
 def _element_ok(e: Column) -> Column:
+    # A '$.name' path resolves only inside an object, so a STRING here also
+    # proves the element is an object.
     name_t = _variant_type(F.variant_get(e, "$.name", "variant"))
     players_t = _variant_type(F.variant_get(e, "$.players", "variant"))
-    return (_variant_type(e).startswith("OBJECT")
-            & (name_t == F.lit("STRING"))
-            & (players_t == F.lit("BIGINT")))
+    return (name_t == F.lit("STRING")) & (players_t == F.lit("BIGINT"))
 
 
-def payload_checks(payload: Column) -> Column:
-    """A struct of ``reason`` (NULL when valid) and ``servers``.
+def with_payload_checks(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``reason`` (NULL when valid) and ``servers``.
 
     ``servers`` is the list cast to :data:`SERVER_LIST_TYPE` for a valid
-    payload and NULL otherwise.
+    payload and NULL otherwise. The payload is parsed once per row: the
+    parsed value is a column of its own, which later expressions share.
     """
-    v = F.try_parse_json(payload)
-    trimmed = F.btrim(payload, F.lit(JSON_SPACE))
-    is_missing = payload.isNull() | (F.length(trimmed) == 0)
+    parsed = (df.withColumn("_v", F.try_parse_json(F.col(payload)))
+                .withColumn("_trimmed", F.btrim(F.col(payload), F.lit(JSON_SPACE))))
+    v = F.col("_v")
+    trimmed = F.col("_trimmed")
+    is_missing = F.col(payload).isNull() | (F.length(trimmed) == 0)
     # try_parse_json accepts trailing text after the first value, so the
     # trimmed text must also close the object it opens.
     is_object = (v.isNotNull()
                  & _variant_type(v).startswith("OBJECT")
                  & trimmed.startswith("{") & trimmed.endswith("}"))
-    raw_list = F.try_variant_get(v, "$.response.servers", "array<variant>")
+    listed = parsed.withColumn("_raw_list", F.try_variant_get(v, "$.response.servers", "array<variant>"))
+    raw_list = F.col("_raw_list")
     all_ok = F.coalesce(F.forall(raw_list, _element_ok), F.lit(False))
     reason = (F.when(is_missing, F.lit(REASON_MISSING))
               .when(~is_object, F.lit(REASON_NOT_JSON))
               .when(raw_list.isNull(), F.lit(REASON_NO_SERVERS))
               .when(~all_ok, F.lit(REASON_BAD_SERVER)))
-    servers = F.when(reason.isNull(),
+    checked = listed.withColumn("reason", reason)
+    servers = F.when(F.col("reason").isNull(),
                      F.variant_get(v, "$.response.servers", SERVER_LIST_TYPE.simpleString()))
-    return F.struct(reason.alias("reason"), servers.alias("servers"))
+    return checked.withColumn("servers", servers).drop("_v", "_trimmed", "_raw_list")

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakwatch.functions.payload import payload_checks
+from peakwatch.functions.payload import with_payload_checks
+from peakwatch.session import spread
 from peakwatch.sources.snapshots import POLL_KEY, first_landed
 
 # The service's request limit on listed servers.
@@ -65,31 +66,38 @@ def poll_summary(deduped: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- list form
 
 
-def dedupe_server_list(servers: Column, cap: int | None = DEFAULT_CAP) -> Column:
-    """Array of ``(name, players, first_pos)``, one per distinct name.
+def with_deduped_list(df: DataFrame, servers: str = "servers", cap: int | None = DEFAULT_CAP,
+                      out: str = "deduped") -> DataFrame:
+    """Add ``out``: array of ``(name, players, first_pos)``, one per distinct name.
 
     ``players`` comes from the name's last occurrence and ``first_pos`` is the
-    0-based place of its first. Work is quadratic in the (capped) list length.
+    0-based place of its first. The capped list and its name arrays are
+    columns of their own, so each is built once per row; the per-element
+    lookups are linear scans, quadratic in the (capped) list length.
     """
-    s = F.slice(servers, 1, cap) if cap is not None else servers
-    names = F.transform(s, lambda e: e["name"])
-    last_from_end = F.reverse(names)
-    size = F.size(s)
+    capped = F.slice(F.col(servers), 1, cap) if cap is not None else F.col(servers)
+    staged = (df.withColumn("_s", capped)
+                .withColumn("_names", F.transform(F.col("_s"), lambda e: e["name"]))
+                .withColumn("_rnames", F.reverse(F.col("_names"))))
+    s, names, rnames = F.col("_s"), F.col("_names"), F.col("_rnames")
 
     def entry(e: Column, i: Column) -> Column:
-        last = (size - F.array_position(last_from_end, e["name"]) + 1).cast("int")
+        last = (F.size(s) + 1 - F.array_position(rnames, e["name"])).cast("int")
         return F.struct(e["name"].alias("name"),
                         F.element_at(s, last)["players"].alias("players"),
-                        i.alias("first_pos"))
+                        i.alias("first_pos"),
+                        (F.array_position(names, e["name"]) == i + 1).alias("keep"))
 
-    entries = F.transform(s, entry)
-    return F.filter(entries, lambda x: F.array_position(names, x["name"]) == x["first_pos"] + 1)
+    kept = F.filter(F.transform(s, entry), lambda x: x["keep"])
+    deduped = F.transform(kept, lambda x: F.struct(x["name"].alias("name"), x["players"].alias("players"),
+                                                   x["first_pos"].alias("first_pos")))
+    return staged.withColumn(out, deduped).drop("_s", "_names", "_rnames")
 
 
 def with_list_summary(df: DataFrame, servers: str = "servers",
                       cap: int | None = DEFAULT_CAP) -> DataFrame:
     """Add ``active``, ``top_name`` and ``top_players`` from a server list."""
-    with_dedup = df.withColumn("_dedup", dedupe_server_list(F.col(servers), cap))
+    with_dedup = with_deduped_list(df, servers, cap, "_dedup")
     lead = F.array_max(F.transform(
         F.col("_dedup"),
         lambda x: F.struct(x["players"].alias("players"),
@@ -105,8 +113,8 @@ def with_list_summary(df: DataFrame, servers: str = "servers",
 
 def dedupe_rows_from_lists(checked: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:
     """:func:`dedupe_last_wins` rows straight from valid server lists."""
-    return (checked.where(F.col("reason").isNull())
-                   .select(*POLL_KEY, F.explode_outer(dedupe_server_list(F.col("servers"), cap)).alias("d"))
+    listed = with_deduped_list(checked.where(F.col("reason").isNull()), "servers", cap, "_dedup")
+    return (listed.select(*POLL_KEY, F.explode_outer("_dedup").alias("d"))
                    .select(*POLL_KEY, F.col("d.name").alias("name"),
                            F.col("d.players").alias("players"),
                            F.col("d.first_pos").alias("first_pos")))
@@ -118,10 +126,9 @@ def summarize_deliveries(snapshots: DataFrame, cap: int | None = DEFAULT_CAP) ->
     Parsing and summarising happen before any shuffle, so the payload never
     leaves the task that read it.
     """
-    c = payload_checks(F.col("payload"))
-    checked = snapshots.select(*POLL_KEY, "received_at", "snapshot_id",
-                               c["reason"].alias("reason"), c["servers"].alias("servers"))
-    return with_list_summary(checked, "servers", cap).drop("servers")
+    deliveries = spread(snapshots.select(*POLL_KEY, "received_at", "snapshot_id", "payload"))
+    checked = with_payload_checks(deliveries)
+    return with_list_summary(checked.drop("payload"), "servers", cap).drop("servers")
 
 
 def polls_from_snapshots(snapshots: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakwatch.functions import logparse as lp
+from peakwatch.session import spread
 
 # Weekday columns of the heatmap, in the order their names sort.
 DAYS = ["Friday", "Monday", "Saturday", "Sunday", "Thursday", "Tuesday", "Wednesday"]
@@ -37,7 +38,7 @@ REASON_BAD_HOUR = "bad_hour"
 
 def log_scan(lines: DataFrame) -> DataFrame:
     """Rows whose line is not blank, unchanged."""
-    return lines.where(~lp.is_blank(F.col("line")))
+    return spread(lines).where(~lp.is_blank(F.col("line")))
 
 
 def parse_lines(scanned: DataFrame) -> DataFrame:

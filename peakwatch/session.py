@@ -92,3 +92,17 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
     """
     n = df.limit(row_limit + 1).count()
     return F.broadcast(df) if n <= row_limit else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before costly per-row work.
+
+    A table stored as a few large row groups is read by a few tasks. When
+    ``df`` has fewer partitions than the session's default parallelism it is
+    redistributed round-robin to that many; otherwise it is left unchanged,
+    so large inputs, which already arrive in many splits, pay no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

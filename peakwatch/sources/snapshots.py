@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peakwatch.functions.payload import payload_checks
+from peakwatch.functions import payload
 
 POLL_KEY = ["appid", "map", "polled_at"]
 LANDING_ORDER = ["received_at", "snapshot_id"]
@@ -40,11 +40,7 @@ def snapshot_dedupe(snapshots: DataFrame) -> DataFrame:
 
 def with_payload_checks(deliveries: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL when valid) and the typed ``servers`` list."""
-    c = payload_checks(F.col("payload"))
-    return (deliveries.withColumn("_checks", c)
-                      .withColumn("reason", F.col("_checks.reason"))
-                      .withColumn("servers", F.col("_checks.servers"))
-                      .drop("_checks"))
+    return payload.with_payload_checks(deliveries, "payload")
 
 
 def explode_servers(checked: DataFrame) -> DataFrame:
