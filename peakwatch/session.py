@@ -101,7 +101,10 @@ def spread(df: DataFrame) -> DataFrame:
     ``df`` has fewer partitions than the session's default parallelism it is
     redistributed round-robin to that many; otherwise it is left unchanged,
     so large inputs, which already arrive in many splits, pay no shuffle.
+    Streams are left as they are.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
