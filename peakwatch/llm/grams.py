@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 # Mean number of n-grams in a bucket.
 GRAMS_PER_BUCKET = 2_000_000
 # N-grams that a task gathers before it sends them.
-GRAMS_PER_MESSAGE = 2_000_000
+GRAMS_PER_MESSAGE = 1_000_000
 # Bytes of a hash that travel; the bucket stands for the others.
 _SENT_BYTES = 6
 

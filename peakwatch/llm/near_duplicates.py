@@ -4,7 +4,8 @@ Two sets with Jaccard similarity t share a shingle among the first
 n - ceil(t n) + 1 shingles of either, whatever the order in which all shingles are
 ranked. Several orders, each rare shingles first, must all agree before two sets are
 compared. Equal sets are joined beforehand, and sets already known to be connected
-are not compared again, so a large group of copies costs a few comparisons per copy.
+are not compared again, so a large group of copies costs a few comparisons per copy: all
+are first compared with the one whose shingles the others hold most.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ SHINGLE_WORDS = 5
 # Similarity in per cent from which two documents are linked.
 PER_CENT = 75
 # Rounds in which each set is compared with one leader per shared shingle.
-LEADER_ROUNDS = 2
+LEADER_ROUNDS = 1
+# Most pairs whose ids are broadcast, 16 bytes each.
+BROADCAST_PAIRS = 1_000_000
 
-_SETS = ("doc_id long, n_shingles long, equal_key long, shared array<long>, "
-         "first_order array<long>, second_order array<long>, third_order array<long>")
+_SETS = ("doc_id long, n_shingles long, equal_key long, oddity double, shared array<long>, "
+         "first_order array<long>, second_order array<int>, third_order array<int>")
 
 
 def shingles(text: str) -> np.ndarray:
@@ -65,14 +68,17 @@ def shared_shingles(docs: DataFrame, key: str, text: str, buckets: int) -> DataF
             size, (h, at) = int(n[sizes].max(initial=0)), np.unique(h[~sizes].astype(np.int64), return_index=True)
             size, n = max(size, len(h)), n[~sizes][at]
             if not size or 100 * len(h) < PER_CENT * size:
-                out.append((int(own[0]), size, None, None, None, None, None))
+                out.append((int(own[0]), size, None, None, None, None, None, None))
                 continue
             # Shingles that only this document holds are rarest, so they take the first places.
             length = size - -(-PER_CENT * size // 100) + 1 - (size - len(h))
             firsts = [h[np.lexsort((h.astype(np.uint64) * np.uint64(odd), n))[:length]] for odd in
                       (1, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
             equal = grams.xxh3_64_intdigest(h.tobytes()) >> 1 if len(h) == size else -int(own[0]) - 1
-            out.append((int(own[0]), size, equal, h, *firsts))
+            # Low for a text that its copies were made from: others hold all of its shingles.
+            oddity = size / float(n.sum())
+            # The other orders only rule pairs out, for which half of each hash is enough.
+            out.append((int(own[0]), size, equal, oddity, h, firsts[0], *[f.astype(np.int32) for f in firsts[1:]]))
         return pd.DataFrame(out, columns=[c.split()[0] for c in _SETS.split(", ")])
 
     dealt = grams.deal(docs, key, text, buckets, grams_of)
@@ -85,14 +91,29 @@ def _similar(a: Column, b: Column) -> Column:
     return 100 * both >= PER_CENT * (a["n_shingles"] + b["n_shingles"] - both)
 
 
+def _possible(a: Column, b: Column, left: str) -> Column:
+    """Whether two sets can be similar enough if they share at most ``left`` shingles of each."""
+    most = F.least(a[left], b[left])
+    return 100 * most >= PER_CENT * (a["n_shingles"] + b["n_shingles"] - most)
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that agree in the other orders and are similar enough."""
-    packed = sets.select("doc_id", F.struct("n_shingles", "shared", "second_order", "third_order").alias("set"))
+    """The pairs (a, b) that agree in the other orders and are similar enough.
+
+    Only sets that occur in a pair are moved. They are picked by a broadcast of the ids
+    when the counted pairs are few enough, else by a join.
+    """
+    pairs = pairs.checkpoint()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if pairs.count() <= BROADCAST_PAIRS:
+        ids = F.broadcast(ids)
+    packed = sets.select("doc_id", F.struct("n_shingles", "shared", "second_order", "third_order").alias("set")).join(
+        ids, "doc_id", "left_semi")
     both = (pairs.join(packed.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
             .join(packed.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b")), "b"))
     a, b = F.col("set_a"), F.col("set_b")
     agree = F.arrays_overlap(a["second_order"], b["second_order"]) & F.arrays_overlap(a["third_order"], b["third_order"])
-    return both.where(F.when(agree, _similar(a, b)).otherwise(False)).select("a", "b")
+    return both.where(F.when(agree, _similar(a, b)).otherwise(False)).select("a", "b").checkpoint()
 
 
 def connect(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -133,7 +154,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     leaders = linkable.groupBy("equal_key").agg(F.min("doc_id").alias("leader"))
     classes = linkable.select("doc_id", "equal_key").join(leaders, "equal_key").select("doc_id", "leader").checkpoint()
     sets = linkable.join(classes.where("doc_id = leader").select("doc_id"), "doc_id")
-    ranked = sets.select("doc_id", F.explode("first_order").alias("shingle"))
+    size = F.struct("oddity", "doc_id", "n_shingles", F.size("shared").alias("n_held"))
+    ranked = sets.select("doc_id", size.alias("set"), F.posexplode("first_order").alias("place", "shingle"))
+    # A shingle can be the first that two sets share only if enough shingles follow it.
+    ranked = ranked.withColumn("set", F.col("set").withField("n_left", F.col("set.n_held") - F.col("place"))).drop("place")
     labels = sets.select("doc_id", F.col("doc_id").alias("label")).checkpoint()
 
     def open_shingles(labels: DataFrame) -> DataFrame:
@@ -142,18 +166,19 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         several = placed.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         return placed.join(several.select("shingle"), "shingle")
 
-    for turn in range(LEADER_ROUNDS):
+    for _ in range(LEADER_ROUNDS):
         places = open_shingles(labels)
-        rank = F.xxhash64("label", F.lit(turn)) if turn else F.col("label")
-        order = F.struct(rank.alias("rank"), "doc_id", "label")
-        first = places.groupBy("shingle").agg(F.min(order).alias("lead"))
-        pairs = places.join(first, "shingle").where(F.col("label") != F.col("lead")["label"]).select(
-            F.col("lead")["doc_id"].alias("a"), F.col("doc_id").alias("b")).distinct()
-        labels = connect(labels, verified(pairs, sets))
-    rest = open_shingles(labels)
-    one, other = (rest.select("shingle", F.col("doc_id").alias(d), F.col("label").alias(f"label_{d}")) for d in "ab")
-    pairs = one.join(other, "shingle").where("a < b and label_a != label_b").select("a", "b").distinct()
-    labels = connect(labels, verified(pairs, sets))
+        first = places.groupBy("shingle").agg(F.min(F.struct("set", "label")).alias("lead"))
+        pairs = places.join(first, "shingle").where(
+            (F.col("label") != F.col("lead")["label"]) & _possible(F.col("set"), F.col("lead")["set"], "n_held"))
+        pairs = pairs.select(F.col("lead")["set"]["doc_id"].alias("a"), F.col("doc_id").alias("b")).distinct()
+        labels = connect(labels, verified(pairs, linkable))
+    one, other = (open_shingles(labels).select(*[F.col(c).alias(f"{c}_{side}") for c in ("shingle", "doc_id", "label", "set")])
+                  for side in "ab")
+    pairs = one.join(other, (F.col("shingle_a") == F.col("shingle_b")) & (F.col("doc_id_a") < F.col("doc_id_b"))
+                     & (F.col("label_a") != F.col("label_b")) & _possible(F.col("set_a"), F.col("set_b"), "n_left"))
+    pairs = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    labels = connect(labels, verified(pairs, linkable))
 
     component = classes.join(labels.withColumnRenamed("doc_id", "leader"), "leader").select("doc_id", "label")
     return every.select("doc_id", "n_shingles").join(component, "doc_id", "left").select(
