@@ -24,19 +24,15 @@ SERVER_TYPE = T.StructType([
 ])
 SERVER_LIST_TYPE = T.ArrayType(SERVER_TYPE)
 
-# The response document, restricted to what is read.
-PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("response", T.StructType([
-        T.StructField("servers", SERVER_LIST_TYPE),
-    ])),
-])
-
 # Reject reasons, in the order they are tested.
 REASON_MISSING = "missing"
 REASON_NOT_JSON = "not_json"
 REASON_NO_SERVERS = "no_servers"
 REASON_BAD_SERVER = "bad_server"
 
+# Follows the payload while it is parsed, to prove that it is complete.
+END_MARKER = "end-of-payload"
+
 # JSON white space: space, tab, CR and LF.
 JSON_SPACE = " \t\r\n"
 
@@ -60,16 +56,17 @@ def with_payload_checks(df: DataFrame, payload: str = "payload") -> DataFrame:
     payload and NULL otherwise. The payload is parsed once per row: the
     parsed value is a column of its own, which later expressions share.
     """
-    parsed = (df.withColumn("_v", F.try_parse_json(F.col(payload)))
+    # The parser ignores what follows the first value, so the payload is parsed as the
+    # first element of a list that must go on with a marker.
+    closed = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(f',"{END_MARKER}"]')))
+    parsed = (df.withColumn("_closed", closed)
+                .withColumn("_v", F.try_variant_get("_closed", "$[0]", "variant"))
                 .withColumn("_trimmed", F.btrim(F.col(payload), F.lit(JSON_SPACE))))
     v = F.col("_v")
     trimmed = F.col("_trimmed")
     is_missing = F.col(payload).isNull() | (F.length(trimmed) == 0)
-    # try_parse_json accepts trailing text after the first value, so the
-    # trimmed text must also close the object it opens.
-    is_object = (v.isNotNull()
-                 & _variant_type(v).startswith("OBJECT")
-                 & trimmed.startswith("{") & trimmed.endswith("}"))
+    is_object = F.coalesce(_variant_type(v).startswith("OBJECT") & trimmed.startswith("{")
+                           & (F.try_variant_get("_closed", "$[1]", "string") == END_MARKER), F.lit(False))
     listed = parsed.withColumn("_raw_list", F.try_variant_get(v, "$.response.servers", "array<variant>"))
     raw_list = F.col("_raw_list")
     all_ok = F.coalesce(F.forall(raw_list, _element_ok), F.lit(False))
@@ -80,4 +77,4 @@ def with_payload_checks(df: DataFrame, payload: str = "payload") -> DataFrame:
     checked = listed.withColumn("reason", reason)
     servers = F.when(F.col("reason").isNull(),
                      F.variant_get(v, "$.response.servers", SERVER_LIST_TYPE.simpleString()))
-    return checked.withColumn("servers", servers).drop("_v", "_trimmed", "_raw_list")
+    return checked.withColumn("servers", servers).drop("_closed", "_v", "_trimmed", "_raw_list")

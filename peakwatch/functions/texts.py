@@ -17,8 +17,7 @@ SENDING_MESSAGE = "Sending email"
 LIMIT_MESSAGE = "Email limit of {limit} reached for today. No email will be sent."
 SUBJECT = "PEOPLE ON {label}: {name}... has {players} players"
 
-# Stamp format of every log line, and the separator around the level.
-STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Level of every log line that is no error.
 LEVEL_INFO = "INFO"
 
 # Characters of the leader's name kept in a subject.
@@ -62,7 +61,7 @@ def fill(template: str, **values: Column) -> Column:
 
 def log_line(stamp: Column, message: Column, level: str = LEVEL_INFO) -> Column:
     """``<stamp> - LEVEL - <message>`` with the stamp to the second."""
-    return F.concat(F.date_format(stamp, STAMP_FORMAT), F.lit(f" - {level} - "), message)
+    return F.concat(F.substring(stamp.cast("string"), 1, 19), F.lit(f" - {level} - "), message)
 
 
 def alert_subject(label: Column, top_name: Column, top_players: Column,

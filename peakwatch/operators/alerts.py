@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakwatch.functions.texts import SUBJECT, alert_subject
-from peakwatch.session import broadcast_if_small
 
 FEED_KEY = ["appid", "map"]
 FEED_SETTINGS = ["feed_id", "label", "threshold", "daily_limit", "recipients"]
@@ -34,12 +33,9 @@ COUNTER_DATE_FORMAT = "yyyy-MM-dd"
 
 
 def configured_polls(polls: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Polls of feeds that have settings, with those settings attached.
-
-    The feed table is broadcast only after its size is checked.
-    """
+    """Polls of feeds that have settings, with those settings attached."""
     settings = feeds.select(*FEED_KEY, *FEED_SETTINGS)
-    return polls.join(broadcast_if_small(settings), on=FEED_KEY, how="inner")
+    return polls.join(settings, on=FEED_KEY, how="inner")
 
 
 def _is_candidate() -> F.Column:
@@ -63,7 +59,7 @@ def with_stored_start(configured: DataFrame, counters: DataFrame | None) -> Data
         return with_day.withColumn("start", F.lit(0).cast("bigint"))
     stored = counters.select("feed_id", F.col("sent").alias("_stored_sent"),
                              F.col("last_date").alias("_stored_date"))
-    joined = with_day.join(broadcast_if_small(stored), on="feed_id", how="left")
+    joined = with_day.join(stored, on="feed_id", how="left")
     same_day = F.date_format("day", COUNTER_DATE_FORMAT) == F.col("_stored_date")
     start = F.when(F.coalesce(same_day, F.lit(False)),
                    F.coalesce(F.col("_stored_sent"), F.lit(0))).otherwise(F.lit(0))

@@ -175,7 +175,10 @@ def run_alerts(snapshots: DataFrame, feeds: DataFrame, counters: DataFrame, out_
     replace_partitions(A.quota_ledger(stored, include_stored=True), f"{out_dir}/ledger", ["day"])
     append_logs(R.log_render(stored).withColumn("log_name", R.log_name_of(F.col("map"))),
                 f"{out_dir}/logs", ["polled_at", "seq"])
-    replace_table(A.counter_update(stored, counters), f"{out_dir}/counters")
+    # ``counters`` may be this job's own table from the last run, so the new ones are
+    # complete in a table of their own before the old ones are replaced.
+    replace_table(A.counter_update(stored, counters), f"{out_dir}/counters_next")
+    replace_table(spark.read.parquet(f"{out_dir}/counters_next"), f"{out_dir}/counters")
     return read_back(spark, f"{out_dir}/decisions", DECISIONS_SCHEMA, A.DECISION_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""Session settings, scratch space and size-checked broadcasts."""
+"""Session settings, scratch space and input spreading."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle
 # sizes at runtime and splits skewed join partitions.
@@ -17,11 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    # A repeated key in a landed JSON object takes its last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Largest number of rows a dimension table may have to be broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def build_session(master: str = "local[*]", app_name: str = "peakwatch",
                   shuffle_partitions: int | None = None,
@@ -83,17 +81,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds few rows.
-
-    A bounded count reads at most ``row_limit + 1`` rows. Larger inputs are
-    returned unchanged and joined with a shuffle, where adaptive execution
-    can still split a skewed key.
-    """
-    n = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if n <= row_limit else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster before costly per-row work.
 

@@ -15,8 +15,12 @@ from pyspark.sql import types as T
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only its partitions."""
-    (df.write.mode("overwrite")
+    """Write ``df`` partitioned by ``partition_cols``, replacing only its partitions.
+
+    Rows are gathered by partition first, small ones together and large ones split, so
+    the number of files follows the data and not the number of tasks.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
        .parquet(path))

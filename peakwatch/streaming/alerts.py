@@ -102,7 +102,8 @@ LEDGER_SCHEMA = T.StructType([
 
 
 def _hour(col: str) -> F.Column:
-    return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz")
+    """The clock hour of a timestamp without zone, the same in every session time zone."""
+    return F.expr(f"timestampadd(HOUR, hour({col}), cast(to_date({col}) AS timestamp_ntz))")
 
 
 def _ts(value: dt.datetime | None) -> F.Column:

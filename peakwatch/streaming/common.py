@@ -14,7 +14,6 @@ Spark's own checkpoint records which files each batch covered.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,10 +79,10 @@ def run_available(query: StreamingQuery) -> None:
 
 
 def land(df: DataFrame, landing: str, name: str) -> None:
-    """Add one file group to a landing folder, written aside and then renamed
+    """Add the files of ``df``'s partitions to a landing folder, written aside and then renamed
     in, so the stream never sees a half-written file."""
     staging = f"{landing}/../_staging_{name}"
-    df.coalesce(1).write.mode("error").parquet(staging)
+    df.write.mode("error").parquet(staging)
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -95,12 +94,3 @@ def land(df: DataFrame, landing: str, name: str) -> None:
         file_name = status.getPath().getName()
         if file_name.endswith(".parquet"):
             fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{landing}/{name}-{file_name}"))
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)

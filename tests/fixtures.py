@@ -9,7 +9,6 @@ import datetime as dt
 import json
 
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
 
 from peakwatch.sources.tables import FEEDS_SCHEMA, LOG_LINES_SCHEMA, SNAPSHOTS_SCHEMA
 
@@ -111,6 +110,3 @@ def log_df(spark: SparkSession, with_odd: bool = True):
     if with_odd:
         rows += [(100 + i, "demo.log", line) for i, (line, _reason) in enumerate(ODD_LOG)]
     return spark.createDataFrame(rows, LOG_LINES_SCHEMA)
-
-
-EMPTY_SCHEMA = T.StructType([])
