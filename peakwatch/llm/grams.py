@@ -80,21 +80,34 @@ def home_of(owners: np.ndarray, groups: int) -> np.ndarray:
 
 
 def deal(docs: DataFrame, key: str, text: str, buckets: int,
-         grams_of: Callable[[str], tuple[np.ndarray, np.ndarray, int]]) -> DataFrame:
+         grams_of: Callable[[str], tuple[np.ndarray, np.ndarray, int | None]],
+         settle: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]] | None = None) -> DataFrame:
     """Messages with the n-grams of each document, by bucket.
 
     ``grams_of`` gives a text's hashes, a number for each and one number for the whole
-    text. The latter goes to the document's group g in a message for bucket -1 - g.
+    text. The latter, unless None, goes to the document's group g in a message for bucket -1 - g.
+
+    ``settle`` takes the hashes and owners of a message before it is sent and gives the
+    places of those that go to their buckets and of those that the task can answer
+    itself. The latter go straight to the documents' groups, which keeps an n-gram that
+    very many documents hold from filling its bucket.
     """
     def deal_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
             counts = [len(g) for g in grams]
             ids, every = np.array(owners, np.int64), np.concatenate(grams)
-            rows = messages((every >> np.uint64(40)).astype(np.int64) % buckets, every, np.repeat(ids, counts),
-                            np.concatenate(extra).astype(np.uint32))
-            rows += messages(-1 - home_of(ids, buckets), np.zeros(len(ids), np.uint64), ids, np.array(totals, np.uint32))
+            holders, numbers = np.repeat(ids, counts), np.concatenate(extra).astype(np.uint32)
+            rows = []
+            if settle:
+                asked, known = settle(every, holders)
+                rows = messages(-1 - home_of(holders[known], buckets), every[known], holders[known], numbers[known])
+                every, holders, numbers = every[asked], holders[asked], numbers[asked]
+            rows += messages((every >> np.uint64(40)).astype(np.int64) % buckets, every, holders, numbers)
+            if None not in totals:
+                rows += messages(-1 - home_of(ids, buckets), np.zeros(len(ids), np.uint64), ids, np.array(totals, np.uint32))
+            columns = list(zip(*rows, strict=True)) or [()] * 4
             return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] + 3 * [pa.binary()], strict=True)],
+                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] + 3 * [pa.binary()], strict=True)],
                 names=["bucket", "grams", "owners", "extra"])
 
         owners, grams, extra, totals, held = [], [], [], [], 0

@@ -153,6 +153,7 @@ def detect(text: str, rules: tuple[Rule, ...]) -> list[Detection]:
     """Detections in ``text``, words joined by single spaces, after suppression.
 
     Places of the same rule may overlap. Of equal ranges the rule that comes first wins.
+    Fixed phrases always stay, even inside a longer detection.
     """
     held: dict[str, bool] = {}
 
@@ -170,7 +171,7 @@ def detect(text: str, rules: tuple[Rule, ...]) -> list[Detection]:
             first = text.count(" ", 0, match.start())
             found.append(Detection(rule.label, first, first + match[0].count(" ") + 1, rule.confidence, priority))
             match = rule.pattern.search(text, match.start() + 1)
-    found.sort(key=lambda d: (-d.confidence, d.first - d.end, d.priority))
+    found.sort(key=lambda d: (d.priority >= len(PHRASES), -d.confidence, d.first - d.end, d.priority))
     kept: list[Detection] = []
     for d in found:
         if not any(k.first <= d.first and d.end <= k.end and (k.label, k.priority) != (d.label, d.priority)

@@ -27,22 +27,34 @@ def words_and_windows(text: str, window: int) -> tuple[list[bytes], np.ndarray]:
     return words, grams.gram_hashes(words, window)
 
 
+def first_and_later(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the smallest owner of each hash, and of all larger owners."""
+    order = np.lexsort((owners, hashes))
+    hashes, owners = hashes[order], owners[order]
+    first = np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)]
+    later = owners > owners[first][np.cumsum(first) - 1]
+    return np.sort(order[first]), np.sort(order[later])
+
+
 def repeated_windows(docs: DataFrame, key: str, text: str, window: int) -> DataFrame:
-    """``doc_id`` and the hashes of its windows that a document with a smaller id holds."""
+    """``doc_id`` and the hashes of its windows that a document with a smaller id holds.
+
+    Each task sends only its first holder of a window to the window's bucket. The upper
+    bits of a hash travel as its number, so that windows are told apart by all 64 bits.
+    """
     buckets = grams.bucket_count(docs, text)
 
-    def grams_of(content: str) -> tuple[np.ndarray, np.ndarray, int]:
+    def grams_of(content: str) -> tuple[np.ndarray, np.ndarray, None]:
         found = np.unique(words_and_windows(content, window)[1])
-        return found, np.zeros(len(found), np.uint32), 0
+        return found, found >> np.uint64(48), None
 
     def later_holders(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes, owners, extra = grams.opened(rows)
-        order = np.lexsort((owners, hashes))
-        hashes, owners = hashes[order], owners[order]
-        first = np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)]
-        later = owners > owners[first][np.cumsum(first) - 1]
-        return pd.DataFrame(grams.messages(grams.home_of(owners[later], buckets), hashes[later], owners[later],
-                                           extra[:later.sum()]), columns=["bucket", "grams", "owners", "extra"])
+        if rows["bucket"].iat[0] < 0:
+            return rows
+        hashes, owners, upper = grams.opened(rows)
+        _, later = first_and_later(hashes | upper.astype(np.uint64) << np.uint64(48), owners)
+        return pd.DataFrame(grams.messages(-1 - grams.home_of(owners[later], buckets), hashes[later], owners[later],
+                                           upper[later]), columns=["bucket", "grams", "owners", "extra"])
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
         hashes, owners, _ = grams.opened(rows)
@@ -52,7 +64,7 @@ def repeated_windows(docs: DataFrame, key: str, text: str, window: int) -> DataF
         return pd.DataFrame([(int(o[0]), h.tobytes()) for o, h in zip(
             np.split(owners, cuts), np.split(hashes, cuts), strict=True)], columns=["doc_id", "repeated"])
 
-    return (grams.deal(docs, key, text, buckets, grams_of).where("bucket >= 0")
+    return (grams.deal(docs, key, text, buckets, grams_of, first_and_later)
             .groupBy("bucket").applyInPandas(later_holders, grams.MESSAGE)
             .groupBy("bucket").applyInPandas(gather, "doc_id long, repeated binary"))
 

@@ -17,7 +17,8 @@ def fixed_places(text: str) -> list[tuple[int, str]]:
 def test_fixed_phrases_equal_brute_force(spark, tmp_path):
     texts = odd_texts() + [
         "Under the MIT License. Under-the\nMIT_license, under the mit licenses", "CC BY-NC 4.0 and cc by nc by nc",
-        " under the MIT license", "Apache License, Version 2.0; Apache\x7fLicense Version 2", "É under the mit license É"]
+        " under the MIT license", "Apache License, Version 2.0; Apache\x7fLicense Version 2", "É under the mit license É",
+        "SPDX-License-Identifier: CC-BY-NC-4.0", "SPDX-License-Identifier: CC-BY-NC-SA-4.0"]
     rows = licenses.licensed_documents(spark, saved(spark, tmp_path, texts)).collect()
     assert len(rows) == len(texts)
     for r in rows:
