@@ -56,6 +56,16 @@ def _unpack(sent: bytes) -> np.ndarray:
     return whole.view("<u8").ravel()
 
 
+def _to_planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their first bytes together, then their second ones and so on,
+    so that unused upper bytes compress to nothing."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(sent: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(sent, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def messages(keys: np.ndarray, grams: np.ndarray, owners: np.ndarray, extra: np.ndarray) -> list[tuple]:
     """One packed message for each distinct key."""
     if not len(keys):
@@ -63,14 +73,14 @@ def messages(keys: np.ndarray, grams: np.ndarray, owners: np.ndarray, extra: np.
     order = np.argsort(keys, kind="stable")
     keys, grams, owners, extra = keys[order], grams[order], owners[order], extra[order]
     cuts = np.flatnonzero(np.diff(keys)) + 1
-    return [(int(k[0]), _pack(g), o.tobytes(), e.tobytes()) for k, g, o, e in zip(
+    return [(int(k[0]), _pack(g), o.tobytes(), _to_planes(e)) for k, g, o, e in zip(
         np.split(keys, cuts), np.split(grams, cuts), np.split(owners, cuts), np.split(extra, cuts), strict=True)]
 
 
 def opened(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The n-grams, owners and extra values of all messages of a group."""
     return (_unpack(b"".join(rows["grams"])), np.frombuffer(b"".join(rows["owners"]), np.int64),
-            np.frombuffer(b"".join(rows["extra"]), np.uint32))
+            np.concatenate([_from_planes(sent) for sent in rows["extra"]]))
 
 
 def home_of(owners: np.ndarray, groups: int) -> np.ndarray:

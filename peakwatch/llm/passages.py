@@ -39,14 +39,14 @@ def first_and_later(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray,
 def repeated_windows(docs: DataFrame, key: str, text: str, window: int) -> DataFrame:
     """``doc_id`` and the hashes of its windows that a document with a smaller id holds.
 
-    Each task sends only its first holder of a window to the window's bucket. The upper
-    bits of a hash travel as its number, so that windows are told apart by all 64 bits.
+    Each task sends only its first holder of a window to the window's bucket. Eight more
+    bits of a hash travel as its number, so that 56 bits and the bucket tell windows apart.
     """
     buckets = grams.bucket_count(docs, text)
 
     def grams_of(content: str) -> tuple[np.ndarray, np.ndarray, None]:
         found = np.unique(words_and_windows(content, window)[1])
-        return found, found >> np.uint64(48), None
+        return found, found >> np.uint64(48) & np.uint64(255), None
 
     def later_holders(rows: pd.DataFrame) -> pd.DataFrame:
         if rows["bucket"].iat[0] < 0:
