@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakwatch.functions.payload import with_payload_checks
-from peakwatch.session import spread
 from peakwatch.sources.snapshots import POLL_KEY, first_landed
 
 # The service's request limit on listed servers.
@@ -126,7 +125,7 @@ def summarize_deliveries(snapshots: DataFrame, cap: int | None = DEFAULT_CAP) ->
     Parsing and summarising happen before any shuffle, so the payload never
     leaves the task that read it.
     """
-    deliveries = spread(snapshots.select(*POLL_KEY, "received_at", "snapshot_id", "payload"))
+    deliveries = snapshots.select(*POLL_KEY, "received_at", "snapshot_id", "payload")
     checked = with_payload_checks(deliveries)
     return with_list_summary(checked.drop("payload"), "servers", cap).drop("servers")
 

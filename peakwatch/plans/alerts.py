@@ -164,8 +164,8 @@ def run_alerts(snapshots: DataFrame, feeds: DataFrame, counters: DataFrame, out_
     spark = snapshots.sparkSession
     apply_job_conf(spark)
     decided = decided_polls(snapshots, feeds, counters)
-    # The decisions feed five outputs; writing them once cuts the lineage so
-    # the snapshots are parsed a single time.
+    # The decisions feed five outputs, so they are written once. The rejects take a
+    # second pass over the snapshots.
     replace_table(decided, f"{out_dir}/_decided")
     stored = spark.read.parquet(f"{out_dir}/_decided")
     replace_table(A.alert_decisions(stored), f"{out_dir}/decisions")

@@ -120,8 +120,8 @@ def refresh(lines: DataFrame, out_dir: str) -> DataFrame:
 
     Skips blank lines, quarantines unreadable ones, and replaces the
     heatmap, heatmap cells, top servers and monthly peak tables. The reports
-    come from one pre-aggregate, written once so the log is parsed a single
-    time for all of them. Returns the reports in long form.
+    come from one pre-aggregate, written once. The log is read twice: for that
+    and for the unreadable lines. Returns the reports in long form.
     """
     spark = lines.sparkSession
     apply_job_conf(spark)

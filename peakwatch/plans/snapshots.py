@@ -70,7 +70,7 @@ def poll_cap(spark: SparkSession, tables_dir: str, cap: int = P.DEFAULT_CAP) ->
 
 def dedupe_last_wins(spark: SparkSession, tables_dir: str, cap: int = P.DEFAULT_CAP) -> DataFrame:
     """One row per poll and server name, from each kept server list."""
-    checked = S.with_payload_checks(S.snapshot_dedupe(tables.snapshots(spark, tables_dir)))
+    checked = S.checked_deliveries(tables.snapshots(spark, tables_dir))
     return P.dedupe_rows_from_lists(checked, cap)
 
 
@@ -93,7 +93,7 @@ def ingest_snapshots(snapshots: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = snapshots.sparkSession
     apply_job_conf(spark)
-    checked = S.with_payload_checks(S.snapshot_dedupe(snapshots))
+    checked = S.checked_deliveries(snapshots)
     observations = S.explode_servers(checked).withColumn("day", F.to_date("polled_at"))
     rejects = S.rejects_of(checked).withColumn("day", F.to_date("polled_at"))
     replace_partitions(observations, f"{out_dir}/observations", ["day"])

@@ -1,4 +1,4 @@
-"""Session settings, scratch space and input spreading."""
+"""Session settings and scratch space."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle
 # sizes at runtime and splits skewed join partitions.
@@ -20,11 +20,19 @@ RECOMMENDED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Partitions over which the table readers deal landed responses and log lines. Unset,
+# they keep the splits of the files, which is right for all but a few large row groups.
+INPUT_PARTITIONS = "peakwatch.inputPartitions"
+
 
 def build_session(master: str = "local[*]", app_name: str = "peakwatch",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+                  extra_conf: dict[str, str] | None = None,
+                  input_partitions: int | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    ``input_partitions`` sets :data:`INPUT_PARTITIONS`.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.ui.enabled"] = "false"
@@ -32,6 +40,8 @@ def build_session(master: str = "local[*]", app_name: str = "peakwatch",
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
+    if input_partitions is not None:
+        conf[INPUT_PARTITIONS] = str(input_partitions)
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -79,20 +89,3 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before costly per-row work.
-
-    A table stored as a few large row groups is read by a few tasks. When
-    ``df`` has fewer partitions than the session's default parallelism it is
-    redistributed round-robin to that many; otherwise it is left unchanged,
-    so large inputs, which already arrive in many splits, pay no shuffle.
-    Streams are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peakwatch.functions import payload
+from peakwatch.functions.payload import with_payload_checks
 
 POLL_KEY = ["appid", "map", "polled_at"]
 LANDING_ORDER = ["received_at", "snapshot_id"]
@@ -38,9 +38,14 @@ def snapshot_dedupe(snapshots: DataFrame) -> DataFrame:
     return first_landed(snapshots.select(*DELIVERY_COLUMNS))
 
 
-def with_payload_checks(deliveries: DataFrame) -> DataFrame:
-    """Add ``reason`` (NULL when valid) and the typed ``servers`` list."""
-    return payload.with_payload_checks(deliveries, "payload")
+def checked_deliveries(snapshots: DataFrame) -> DataFrame:
+    """The kept delivery of each poll with ``reason`` (NULL when valid) and typed ``servers``.
+
+    Payloads are decoded in the task that reads them; only the text of broken ones,
+    which the rejects show, moves on to the choice of the kept delivery.
+    """
+    checked = with_payload_checks(snapshots.select(*DELIVERY_COLUMNS))
+    return first_landed(checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))))
 
 
 def explode_servers(checked: DataFrame) -> DataFrame:
@@ -59,7 +64,7 @@ def explode_servers(checked: DataFrame) -> DataFrame:
 
 def snapshot_decode(snapshots: DataFrame) -> DataFrame:
     """Observations of every valid kept delivery (see :func:`explode_servers`)."""
-    return explode_servers(with_payload_checks(snapshot_dedupe(snapshots)))
+    return explode_servers(checked_deliveries(snapshots))
 
 
 def rejects_of(checked: DataFrame) -> DataFrame:
@@ -70,4 +75,4 @@ def rejects_of(checked: DataFrame) -> DataFrame:
 
 def snapshot_rejects(snapshots: DataFrame) -> DataFrame:
     """Kept deliveries that cannot be decoded, with the first failing reason."""
-    return rejects_of(with_payload_checks(snapshot_dedupe(snapshots)))
+    return rejects_of(checked_deliveries(snapshots))

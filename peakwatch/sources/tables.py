@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from peakwatch.session import INPUT_PARTITIONS
+
 # Landed server-list responses, one row per delivery.
 SNAPSHOTS_SCHEMA = T.StructType([
     T.StructField("snapshot_id", T.LongType()),
@@ -61,8 +63,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def _dealt(table: DataFrame) -> DataFrame:
+    """The table over as many partitions as :data:`INPUT_PARTITIONS` asks for, if set."""
+    partitions = table.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return table.repartition(int(partitions)) if partitions else table
+
+
 def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "snapshots")
+    return _dealt(read_table(spark, tables_dir, "snapshots"))
 
 
 def feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +78,7 @@ def feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "log_lines")
+    return _dealt(read_table(spark, tables_dir, "log_lines"))
 
 
 def alert_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
