@@ -29,12 +29,18 @@ def without_source_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies, once.
 
-    Documents without an id cannot be compared and all stay.
+    Documents without an id cannot be compared and all stay. The ids of copies and of
+    repeated rows are written first: Spark then knows their size, and moves the texts
+    of all documents only when there are too many ids to broadcast.
     """
     groups = near_duplicates.near_duplicate_groups(docs)
-    first = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
-    return (first.where("doc_id is not null").dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id is null")).select(docs.columns))
+    rows = docs.groupBy("doc_id").agg(F.count("*").alias("rows"))
+    path = f"{new_run_dir(spark, 'copies')}/ids"
+    (groups.join(rows, "doc_id").where("doc_id != component_id or rows > 1")
+     .select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays")).write.parquet(path))
+    listed = spark.read.parquet(path)
+    repeated = docs.join(listed.where("stays"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(listed, "doc_id", "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
