@@ -1,14 +1,14 @@
 """Document fingerprints by consistent weighted sampling.
 
 The terms of a text are its pairs of neighbouring words, each weighted by how
-often it occurs. Every term draws its gamma and uniform variates from its own
-hash, so the same term draws the same values in every document, and the term
-with the smallest sample value wins. Two texts agree on the winner with a
-probability equal to the generalised Jaccard similarity of their weights.
-
-The terms are dealt by hash into ``BINS`` bins that each hold one contest. A
-term is thus sampled once, not once per signature position, and the share of
-equal winners over all bins estimates the similarity.
+often it occurs. As weights are whole numbers, a term of weight w stands for w
+numbered copies, and the copies of all terms compete for every position of the
+fingerprint. Two texts agree on the winner of a position with a probability equal
+to the generalised Jaccard similarity of their weights.
+
+A copy bids for one position in each round, in an order drawn from its hash, and a
+bid of an earlier round beats all later ones. The rounds can thus stop as soon as
+every position has a bid: the winners are those of all rounds.
 """
 
 from __future__ import annotations
@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 
 from peakwatch.llm.tables import bind, read_table, words_of
 
-# Contests per fingerprint; a power of two. The error of a likeness is about 0.5 / sqrt(BINS).
-BINS = 64
+# Positions of a fingerprint; a power of two. The error of a likeness is at most about 0.5 / sqrt(POSITIONS).
+POSITIONS = 64
+# Bids after which nearly every text has one for each position.
+ENOUGH_BIDS = 8 * POSITIONS
 # Ids per group when each document is paired with the one after it.
 IDS_PER_GROUP = 4_096
 
-# How a sample is packed into a long: bin, value, winner.
-_BIN_BITS = BINS.bit_length() - 1
+# How a bid is packed into a long: position, round, value. The value's lowest bits name the winner.
+_POSITION_BITS = POSITIONS.bit_length() - 1
+_VALUE_BITS = 63 - 2 * _POSITION_BITS
 _CODE_BITS = 16
-_VALUE_BITS = 41
 
 
 def term_hashes(text: Column) -> Column:
@@ -50,57 +52,52 @@ def repeated_terms(ordered: Column) -> Column:
     return bind(F.filter(ordered, lambda h, i: h.eqNullSafe(F.get(ordered, i - 1))), runs)
 
 
-def _uniform(bits: Column, shift: int, width: int) -> Column:
-    """A number strictly between 0 and 1 from ``width`` bits of a hash."""
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1)) + 0.5) / float(1 << width)
+def copies(ordered: Column) -> Column:
+    """A hash for each copy of each term of a sorted array; first copies may be listed again."""
+    return F.concat(ordered, F.flatten(F.transform(repeated_terms(ordered), lambda term: F.transform(
+        F.sequence(F.lit(2), term["w"]), lambda number: F.xxhash64(term["h"], number)))))
 
 
-def sample(h: Column, weight: Column | None = None) -> Column:
-    """A term's sample as one long that sorts by bin, then by sample value.
+def bid(copy: Column, turn: Column) -> Column:
+    """A copy's bid in a round, as one long that sorts by position, then by round and value.
 
-    With r, c ~ Gamma(2, 1), b ~ U(0, 1) and weight w, the sample is
-    t = floor(ln w / r + b) with value ln c - r (t - b + 1); the lowest bits
-    name the winner (term, t). Weight 1, the default, always gives t = 0.
+    The step from one position to the next is odd, so a copy reaches each position once.
     """
-    more = F.xxhash64(h, F.lit(1))
-    minus_r = F.ln(_uniform(h, 0, 21) * _uniform(h, 21, 21))
-    ln_c = F.ln(-F.ln(_uniform(more, 0, 24) * _uniform(more, 24, 24)))
-    beta = _uniform(h, 42, 16)
-
-    def packed(value: Column, winner: Column) -> Column:
-        scaled = F.least(F.greatest(value + 512.0, F.lit(0.0)), F.lit(1023.0)) * float(1 << (_VALUE_BITS - 10))
-        return (F.shiftleft(F.shiftrightunsigned(h, 64 - _BIN_BITS), _VALUE_BITS + _CODE_BITS)
-                .bitwiseOR(F.shiftleft(scaled.cast("long"), _CODE_BITS))
-                .bitwiseOR(winner.bitwiseAND(F.lit((1 << _CODE_BITS) - 1))))
-
-    code = F.shiftrightunsigned(more, 48)
-    if weight is None:
-        return packed(ln_c + minus_r * (1.0 - beta), code)
-    return bind(F.floor(beta - F.ln(weight.cast("double")) / minus_r),
-                lambda t: packed(ln_c + minus_r * (t - beta + 1.0), code.bitwiseXOR(t * 40_503)))
+    step = F.shiftrightunsigned(copy, _POSITION_BITS).bitwiseOR(F.lit(1)).bitwiseAND(F.lit(POSITIONS - 1))
+    position = (copy.bitwiseAND(F.lit(POSITIONS - 1)) + step * turn).bitwiseAND(F.lit(POSITIONS - 1))
+    return (F.shiftleft(position, _VALUE_BITS + _POSITION_BITS)
+            .bitwiseOR(F.shiftleft(turn.cast("long"), _VALUE_BITS))
+            .bitwiseOR(F.xxhash64(copy, turn).bitwiseAND(F.lit((1 << _VALUE_BITS) - 1))))
 
 
 def fingerprint(text: Column) -> Column:
-    """The winners of all bins that hold a term, as sorted ints of bin and winner.
+    """The winners of all positions, as an array of shorts.
 
     Texts with the same words in the same order have equal fingerprints. A null
     text and one without words have an empty one.
     """
-    def place(sampled: Column) -> Column:
-        return F.shiftrightunsigned(sampled, _VALUE_BITS + _CODE_BITS)
+    def place(packed: Column) -> Column:
+        return F.shiftrightunsigned(packed, _VALUE_BITS + _POSITION_BITS)
+
+    def best(competing: Column, rounds: Column) -> Column:
+        bids = F.flatten(F.transform(F.sequence(F.lit(0), rounds - 1), lambda turn: F.transform(
+            competing, lambda copy: bid(copy, turn))))
+        return bind(F.sort_array(bids), lambda s: F.filter(
+            s, lambda x, i: (i == 0) | (place(x) != place(F.get(s, i - 1)))))
+
+    def winners(competing: Column) -> Column:
+        rounds = F.least(F.ceil(F.lit(ENOUGH_BIDS) / F.size(competing)), F.lit(POSITIONS)).cast("int")
+        more = F.least(rounds * 8, F.lit(POSITIONS))
 
-    def samples(ordered: Column) -> Column:
-        # A term's value falls as its weight grows, so the samples that repeated
-        # terms also get at weight 1 never win against those at their full weight.
-        return F.concat(F.transform(ordered, lambda h: sample(h)),
-                        F.transform(repeated_terms(ordered), lambda term: sample(term["h"], term["w"])))
+        def complete(found: Column, otherwise: Column) -> Column:
+            return bind(found, lambda f: F.when(F.size(f) == POSITIONS, f).otherwise(otherwise))
 
-    def winners(ordered: Column) -> Column:
-        first = F.filter(ordered, lambda s, i: (i == 0) | (place(s) != place(F.get(ordered, i - 1))))
-        return F.transform(first, lambda s: F.shiftleft(place(s), _CODE_BITS)
-                           .bitwiseOR(s.bitwiseAND(F.lit((1 << _CODE_BITS) - 1))).cast("int"))
+        found = complete(best(competing, rounds), complete(best(competing, more), best(competing, F.lit(POSITIONS))))
+        return F.transform(found, lambda x: (
+            x.bitwiseAND(F.lit((1 << _CODE_BITS) - 1)) - (1 << _CODE_BITS - 1)).cast("short"))
 
-    return bind(F.sort_array(bind(F.sort_array(term_hashes(text)), samples)), winners)
+    return bind(F.sort_array(term_hashes(text)), lambda ordered: F.when(
+        F.size(ordered) == 0, F.array().cast("array<short>")).otherwise(bind(copies(ordered), winners)))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -108,20 +105,20 @@ def likeness(one: Column, other: Column) -> Column:
 
     Equal fingerprints, two empty ones included, have 1. Null counts as empty.
     """
-    empty = F.array().cast("array<int>")
+    empty = F.array().cast("array<short>")
 
     def share(pair: Column) -> Column:
         a, b = pair["a"], pair["b"]
-        used = F.size(F.array_union(F.transform(a, lambda x: F.shiftright(x, _CODE_BITS)),
-                                    F.transform(b, lambda x: F.shiftright(x, _CODE_BITS))))
-        return F.when(used == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / used)
+        return F.when(F.greatest(F.size(a), F.size(b)) == 0, 1.0).otherwise(
+            F.size(F.filter(a, lambda x, i: x == F.get(b, i))) / POSITIONS)
 
     return bind(F.struct(F.coalesce(one, empty).alias("a"), F.coalesce(other, empty).alias("b")), share)
 
 
 def as_string(winners: Column) -> Column:
-    """Fingerprint as text: six hexadecimal digits for each bin in use."""
-    return F.array_join(F.transform(winners, lambda x: F.lpad(F.lower(F.hex(x)), 6, "0")), "")
+    """Fingerprint as text: four hexadecimal digits for each position."""
+    return F.array_join(F.transform(winners, lambda x: F.lpad(
+        F.lower(F.hex(x.cast("int") + (1 << _CODE_BITS - 1))), 4, "0")), "")
 
 
 def with_next(docs: DataFrame, columns: list[str], ids_per_group: int = IDS_PER_GROUP) -> DataFrame:

@@ -46,6 +46,23 @@ def test_likeness_estimates_generalised_jaccard(spark):
     assert max(map(abs, errors)) < 0.3
 
 
+def test_likeness_of_texts_with_heavily_repeated_terms(spark):
+    def terms(text: str) -> Counter:
+        words = text.split()
+        return Counter(zip(words, words[1:], strict=False))
+
+    pairs = [(f"r{seed} " * 300 + prose(seed, 60), f"r{seed} " * (300 - 20 * (seed % 10)) + prose(seed + 100, 60))
+             for seed in range(40)]
+    pairs += [("one two " * 9, "one two " * 3), ("a b", "a b c"), ("alone", "alone"), ("alone", "other")]
+    errors = []
+    for row in spark.createDataFrame(pairs, "a string, b string").select(
+            "a", "b", fp.likeness(fp.fingerprint(F.col("a")), fp.fingerprint(F.col("b"))).alias("s")).collect():
+        a, b = terms(row.a) or Counter([row.a]), terms(row.b) or Counter([row.b])
+        errors.append(row.s - sum((a & b).values()) / sum((a | b).values()))
+    assert abs(sum(errors) / len(errors)) < 0.04
+    assert max(map(abs, errors)) < 0.3
+
+
 def test_texts_without_words(spark):
     rows = documents(spark, [None, "", "  "]).select(
         fp.as_string(fp.fingerprint(F.col("text"))).alias("f"),
