@@ -14,8 +14,8 @@ from peakwatch.llm.tables import read_table
 
 # Largest share of a site's pages that may hold a line.
 MAX_RATIO = 0.1
-# A line on fewer pages than this is never boilerplate, however small the site.
-MIN_PAGES = 5
+# A line on a single page is not repeated, even where that page is a large share of the site.
+MIN_PAGES = 2
 
 _BLOCK_TAGS = ("address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|li|main|"
                "nav|ol|option|p|pre|section|table|td|th|title|tr|ul")

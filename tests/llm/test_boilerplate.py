@@ -8,7 +8,7 @@ def pages(spark, rows):
 
 
 def test_lines_above_the_ratio_go_on_that_site_only(spark):
-    rows = [(i, "a.org", f" menu \nown {i}\n\nrare" if i < 4 else f"menu\nown {i}", "x") for i in range(20)]
+    rows = [(i, "a.org", f" menu \nown {i}\n\nrare" if i < 2 else f"menu\nown {i}", "x") for i in range(20)]
     rows += [(100, "b.org", "menu\nonly here", None), (101, None, "menu", None), (102, "a.org", None, None),
              (103, "a.org", "", None)]
     rows += [(200, "a.org", "menu\nmenu", None)] * 2
@@ -24,9 +24,11 @@ def test_lines_above_the_ratio_go_on_that_site_only(spark):
         assert r._lines == source[3]
 
 
-def test_small_sites_and_empty_tables_keep_everything(spark):
-    rows = [(i, "tiny.org", "menu", None) for i in range(4)]
-    assert {r.text for r in boilerplate.drop_boilerplate(pages(spark, rows), "host").collect()} == {"menu"}
+def test_small_sites_lose_repeated_lines_and_keep_single_ones(spark):
+    rows = [(i, "tiny.org", f"menu\nown {i}\nfooter", None) for i in range(4)]
+    rows += [(10, "two.org", "menu\nleft", None), (11, "two.org", "menu\nright", None), (20, "one.org", "menu\nmenu", None)]
+    out = {r.page_id: r.text for r in boilerplate.drop_boilerplate(pages(spark, rows), "host").collect()}
+    assert out == {**{i: f"own {i}" for i in range(4)}, 10: "left", 11: "right", 20: "menu\nmenu"}
     assert boilerplate.drop_boilerplate(documents(spark, []), "source").count() == 0
 
 
