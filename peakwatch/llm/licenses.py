@@ -26,34 +26,34 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Label: pattern for the licence's name in lower-case words. Longer, more exact
-# names precede the families they belong to.
+# Label: pattern for the licence's name in lower-case words, and for its version if the
+# label has one. Longer, more exact names precede the families they belong to.
 NAMES = {
-    "apache-2": r"apache(?: software)?(?: foundation)? 2(?: 0)?|apache(?: software)? version 2(?: 0)?",
-    "apache-1.1": r"apache(?: software)?(?: version)? 1 1",
+    "apache-2": (r"apache(?: software)?(?: foundation)?", r"2(?: 0)?"),
+    "apache-1.1": (r"apache(?: software)?(?: foundation)?", r"1 1"),
     "mit": r"(?:the )?(?:mit|expat)(?: x11)?",
     "x11": r"x11",
     "isc": r"isc|internet systems consortium",
-    "bsd-2-clause": r"(?:simplified |freebsd )?bsd 2 clause|2 clause bsd|simplified bsd|freebsd",
-    "bsd-3-clause": r"(?:new |revised |modified )?bsd 3 clause|3 clause bsd|(?:new|revised|modified) bsd",
-    "bsd-4-clause": r"bsd 4 clause|4 clause bsd|original bsd",
+    "bsd-2-clause": r"(?:simplified |freebsd )?bsd 2 clause|(?:2|two) clause bsd|simplified bsd|freebsd",
+    "bsd-3-clause": r"(?:new |revised |modified )?bsd 3 clause|(?:3|three) clause bsd|(?:new|revised|modified) bsd",
+    "bsd-4-clause": r"bsd 4 clause|(?:4|four) clause bsd|original bsd",
     "bsd-0-clause": r"0bsd|zero clause bsd|bsd zero clause",
-    "bsd": r"bsd",
-    "agpl-3": r"(?:gnu )?(?:agpl|affero general public)(?: license)?(?: version| v)? ?v?3(?: 0)?|agplv3",
-    "lgpl-3": r"(?:gnu )?(?:lgpl|lesser general public)(?: license)?(?: version| v)? ?v?3(?: 0)?|lgplv3",
-    "lgpl-2.1": r"(?:gnu )?(?:lgpl|lesser general public)(?: license)?(?: version| v)? ?v?2 1|lgplv2 1",
-    "gpl-3": r"(?:gnu )?(?:gpl|general public)(?: license)?(?: version| v)? ?v?3(?: 0)?|gplv3",
-    "gpl-2": r"(?:gnu )?(?:gpl|general public)(?: license)?(?: version| v)? ?v?2(?: 0)?|gplv2",
-    "gpl": r"gnu(?: general public)?|gpl",
+    "bsd": r"bsd(?: style)?",
+    "agpl-3": (r"(?:gnu )?(?:agpl|affero general public)", r"3(?: 0)?"),
+    "lgpl-3": (r"(?:gnu )?(?:lgpl|lesser general public)", r"3(?: 0)?"),
+    "lgpl-2.1": (r"(?:gnu )?(?:lgpl|lesser general public)", r"2 1"),
+    "gpl-3": (r"(?:gnu )?(?:gpl|general public)", r"3(?: 0)?"),
+    "gpl-2": (r"(?:gnu )?(?:gpl|general public)", r"2(?: 0)?"),
+    "gpl": r"gnu(?: general public)?|gnu gpl|gpl",
     "gfdl": r"gnu free documentation|gfdl",
-    "mpl-2": r"(?:mozilla public|mpl)(?: license)?(?: version| v)? ?2(?: 0)?",
-    "mpl-1.1": r"(?:mozilla public|mpl)(?: license)?(?: version| v)? ?1 1",
-    "epl-2": r"(?:eclipse public|epl)(?: license)?(?: version| v)? ?2(?: 0)?",
-    "epl-1": r"(?:eclipse public|epl)(?: license)?(?: version| v)? ?1(?: 0)?",
+    "mpl-2": (r"mozilla public|mpl", r"2(?: 0)?"),
+    "mpl-1.1": (r"mozilla public|mpl", r"1 1"),
+    "epl-2": (r"eclipse public|epl", r"2(?: 0)?"),
+    "epl-1": (r"eclipse public|epl", r"1(?: 0)?"),
     "eupl": r"european union public|eupl",
     "cddl": r"common development and distribution|cddl",
     "cpl-1": r"common public",
-    "artistic-2": r"artistic(?: license)? 2(?: 0)?|perl artistic",
+    "artistic-2": (r"(?:perl )?artistic", r"2(?: 0)?"),
     "zlib": r"zlib(?: libpng)?",
     "boost": r"boost software|bsl 1 0",
     "unlicense": r"unlicense|the unlicense",
@@ -78,22 +78,41 @@ NAMES = {
     "cc": r"creative commons",
 }
 
-# (wording around a name, words a text must hold, confidence), surest first.
+_GRANTED = (r"(?:licen[sc]ed|released|distributed|available|published|provided|covered|governed|modify it|"
+            r"modify this document) (?:under|by) (?:the )?(?:terms of )?(?:an? |the )?")
+
+# (wording around a name, words a text must hold, confidence), surest first. ``name`` may and
+# ``licence`` does hold the word licence, before the version or after it.
 WORDINGS = (
     (r"spdx licen[sc]e identifier {name}", ("spdx",), 1.0),
-    (r"(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?"
-     r"(?:{name})(?: public)? licen[sc]e", ("under", "licen"), 0.95),
-    (r"(?:licen[sc]ed|released|distributed|published) under (?:an? |the )?(?:{name})", ("under",), 0.9),
-    (r"subject to (?:the )?(?:terms of )?(?:the )?(?:{name}) licen[sc]e", ("subject", "licen"), 0.9),
-    (r"(?:{name}) licen[sc]ed?", ("licen",), 0.8),
-    (r"licen[sc]e (?:is |type )?(?:{name})", ("licen",), 0.7),
+    (_GRANTED + r"{licence}", ("licen",), 0.95),
+    (_GRANTED + r"{name}", ("under",), 0.9),
+    (r"subject to (?:the )?(?:terms of )?(?:the )?{licence}", ("subject", "licen"), 0.9),
+    (r"(?:{licence}|{name} licen[sc]ed)", ("licen",), 0.8),
+    (r"licen[sc]e (?:is |type )?{name}", ("licen",), 0.7),
 )
 
-# Statements that do not name a licence.
+# Statements that do not name a licence, or only in passing. Of two that start alike the longer wins.
+_ISC_GRANT = r"permission to use copy modify and or distribute this software for any purpose"
 STATEMENTS = (
     ("mit", r"permission is hereby granted free of charge to any person obtaining a copy", ("hereby",), 0.95),
-    ("isc", r"permission to use copy modify and or distribute this software for any purpose", ("distribute",), 0.95),
+    ("x11", r"the name of the x consortium shall not be used in advertising", ("consortium",), 0.95),
+    ("isc", _ISC_GRANT, ("distribute",), 0.95),
+    ("bsd-0-clause", _ISC_GRANT + r" with or without fee is hereby granted the software is provided", ("hereby",), 0.95),
     ("bsd", r"redistribution and use in source and binary forms", ("redistribution",), 0.9),
+    ("bsd-3-clause", r"neither the name of (?:[^ ]+ ){1,12}?nor the names of its contributors may be used to endorse",
+     ("endorse",), 0.9),
+    ("bsd-4-clause", r"all advertising materials mentioning features or use of this software must display",
+     ("advertising",), 0.9),
+    ("boost", r"permission is hereby granted free of charge to any person or organization obtaining a copy",
+     ("hereby",), 0.95),
+    ("zlib", r"in no event will the authors be held liable for any damages arising from the use of this software",
+     ("liable",), 0.9),
+    ("unlicense", r"this is free and unencumbered software released into the public domain", ("unencumbered",), 0.95),
+    ("openssl", r"this product includes software developed by the openssl project", ("openssl",), 0.9),
+    ("postgresql", r"permission to use copy modify and distribute this software and its documentation for any purpose "
+                   r"without fee and without a written agreement is hereby granted", ("hereby",), 0.95),
+    ("cc0", r"has waived all copyright and related or neighbou?ring rights", ("waived",), 0.95),
     ("public-domain", r"(?:released|dedicated|placed) (?:in)?to the public domain", ("domain",), 0.9),
     ("proprietary", r"all rights reserved", ("reserved",), 0.5),
     ("proprietary", r"(?:may not|must not) be (?:copied|reproduced|redistributed)", ("not",), 0.5),
@@ -121,9 +140,22 @@ class Detection:
     priority: int
 
 
-def _name_keyword(pattern: str) -> tuple[str, ...]:
+def _forms(name: str | tuple[str, str]) -> dict[str, str]:
+    """Patterns for a licence's name: with the word licence or without, and always with it."""
+    word = r"(?: public)? licen[sc]e"
+    if isinstance(name, str):
+        return {"name": f"(?:{name})", "licence": f"(?:{name}){word}"}
+    base, number = f"(?:{name[0]})", rf"(?: version| v)? ?v?{name[1]}"
+    # GNU notices put the publisher between the licence and its version.
+    after = rf"{word}(?: as published by the free software foundation)?(?: either)?{number}"
+    before = rf"(?:version |v ?){name[1]} of the {base}{word}"
+    return {"name": f"(?:{base}(?:{after}|{number})|{before})",
+            "licence": f"(?:{base}(?:{after}|{number}{word})|{before})"}
+
+
+def _name_keyword(name: str | tuple[str, str]) -> tuple[str, ...]:
     """The word that every form of a name holds, if the name has one form only."""
-    return (pattern,) if pattern.isalnum() else ()
+    return (name,) if isinstance(name, str) and name.isalnum() else ()
 
 
 @cache
@@ -133,7 +165,7 @@ def signature_rules() -> tuple[Rule, ...]:
         return Rule(label, re.compile(rf"(?<![^ ])(?:{words})(?![^ ])"), keywords, confidence)
 
     phrases = [rule(label, re.escape(phrase), (phrase,), 1.0) for phrase, label in PHRASES.items()]
-    named = [rule(label, wording.format(name=name), keywords + _name_keyword(name), confidence)
+    named = [rule(label, wording.format(**_forms(name)), keywords + _name_keyword(name), confidence)
              for wording, keywords, confidence in WORDINGS for label, name in NAMES.items()]
     stated = [rule(*statement) for statement in STATEMENTS]
     return tuple(phrases + sorted(named + stated, key=lambda r: -r.confidence))
