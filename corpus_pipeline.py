@@ -44,14 +44,17 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, written in an order that mixes the sources by weight."""
+    """All documents, in an order that mixes the sources by weight."""
     sized = docs.withColumn("n_chars_now", F.length("text"))
     return mixing.mix(sized, "n_chars_now").orderBy("slot", "place", "doc_id").select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents in sequences of fixed length."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Token ids of all documents in sequences of fixed length, numbered in mixed order.
+
+    Files are not read in the order in which they were written, so the order is made again.
+    """
+    return packing.pack(mixed_sources(spark, docs, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

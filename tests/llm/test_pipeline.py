@@ -1,6 +1,7 @@
-from tests.llm.texts import odd_texts, saved
+from tests.llm.texts import SCHEMA, odd_texts, saved
 
 import corpus_pipeline
+from peakwatch.llm import mixing, packing
 
 SENTENCES = ["The council met on Tuesday and agreed to publish its minutes within a week.",
              "Nobody objected to the plan, although two members had asked for more time.",
@@ -36,3 +37,13 @@ def test_run_packs_what_is_left(spark, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == set(range(12))
     empty = tmp_path / "empty"
     assert corpus_pipeline.run(spark, saved(spark, empty, [])).count() == 0
+
+
+def test_sequences_follow_the_mixed_order_of_several_files(spark, tmp_path):
+    text = "the " * (packing.CAPACITY - 1)  # fills a sequence together with its end token
+    docs = spark.createDataFrame([(i, text, "en", "a" if i < 60 else "b", len(text)) for i in range(90)], SCHEMA)
+    mixed = mixing.mix(docs, "n_chars").orderBy("slot", "place", "doc_id")
+    order = [r.doc_id for r in mixed.collect()]
+    mixed.select(docs.columns).repartition(7, "doc_id").write.parquet(f"{tmp_path}/mixed")
+    packed = corpus_pipeline.packed_sequences(spark, spark.read.parquet(f"{tmp_path}/mixed"), str(tmp_path))
+    assert [r.doc_id for r in packed.orderBy("sequence_id").select("doc_id").collect()] == order
