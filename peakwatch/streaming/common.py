@@ -39,6 +39,20 @@ def write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: list[
     replace_partitions(df.withColumn(BATCH, F.lit(batch_id).cast("long")), path, parts)
 
 
+def _batch_path(path: str, batch_id: int) -> str:
+    return f"{path}/{BATCH}={batch_id}"
+
+
+def replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's rows to a folder of its own, replacing all of an earlier attempt."""
+    df.write.mode("overwrite").parquet(_batch_path(path, batch_id))
+
+
+def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The rows of one batch, found without listing those of others."""
+    return spark.read.schema(schema).parquet(_batch_path(path, batch_id))
+
+
 def read_before(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
     """Rows written by batches before ``batch_id`` (none if the table is new)."""
     full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])

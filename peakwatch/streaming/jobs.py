@@ -17,6 +17,7 @@ from peakwatch.session import apply_job_conf, new_run_dir
 from peakwatch.sources import tables
 from peakwatch.streaming import common as C
 from peakwatch.streaming.alerts import AlertStream
+from peakwatch.streaming.arrivals import ArrivalAlerts
 from peakwatch.streaming.reports import ReportStream
 from peakwatch.streaming.snapshots import SnapshotStream
 
@@ -96,6 +97,14 @@ def stream_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.outbox(spark)
 
 
+def stream_alert_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every decision of the job that alerts as soon as a poll lands."""
+    out_dir = new_run_dir(spark, "stream_alert_on_arrival")
+    job = ArrivalAlerts(out_dir, tables.feeds(spark, tables_dir))
+    replay(tables.snapshots(spark, tables_dir), "received_at", f"{out_dir}/landing", job.start)
+    return job.decisions(spark)
+
+
 def _run_snapshot_stream(spark: SparkSession, tables_dir: str, name: str) -> SnapshotStream:
     apply_job_conf(spark)
     out_dir = new_run_dir(spark, name)

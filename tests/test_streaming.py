@@ -1,5 +1,4 @@
 import datetime as dt
-import json
 import tempfile
 
 import pandas as pd
@@ -13,6 +12,7 @@ from peakwatch.streaming import jobs as SJ
 from peakwatch.streaming.alerts import AlertStream
 from peakwatch.streaming.snapshots import SnapshotStream
 from tests.fixtures import POLLS, feeds_df, payload, snapshots_df, ts
+from tests.models import decoded, leader
 
 
 def _drain(queries):
@@ -58,38 +58,6 @@ def test_alert_stream_replays_a_batch_without_duplicates(spark):
     assert job.decisions(spark).count() == len(POLLS)
 
 
-def _decode(p):
-    if p is None or p.strip(" \t\r\n") == "":
-        return None
-    try:
-        v = json.loads(p)
-    except ValueError:
-        return None
-    r = v.get("response") if isinstance(v, dict) else None
-    if not isinstance(r, dict) or not isinstance(r.get("servers"), list):
-        return None
-    out = []
-    for e in r["servers"]:
-        if not isinstance(e, dict):
-            return None
-        n, pl = e.get("name"), e.get("players")
-        if not isinstance(n, str) or isinstance(pl, bool) or not isinstance(pl, int) or not -2**63 <= pl < 2**63:
-            return None
-        out.append((n, pl))
-    return out
-
-
-def _leader(servers):
-    first, last = {}, {}
-    for i, (n, p) in enumerate(servers[:50]):
-        first.setdefault(n, i)
-        last[n] = p
-    if not any(last[n] > 0 for n in first):
-        return False, None, None
-    best = max(first, key=lambda n: (last[n], -first[n]))
-    return True, best, last[best]
-
-
 def brute_force_stream(snaps: pd.DataFrame, feeds: pd.DataFrame):
     """A direct sequential reading of the streaming alert rules."""
     settings = {(r.appid, r.map): r for r in feeds.itertuples()}
@@ -105,9 +73,9 @@ def brute_force_stream(snaps: pd.DataFrame, feeds: pd.DataFrame):
             if mark is not None and r.polled_at < mark - dt.timedelta(minutes=10):
                 late.append(r.snapshot_id)
                 continue
-            servers = _decode(r.payload)
+            servers = decoded(r.payload)
             if servers is not None and (r.appid, r.map) in settings:
-                polls.append((r.appid, r.map, r.polled_at, *_leader(servers)))
+                polls.append((r.appid, r.map, r.polled_at, *leader(servers)))
         earlier = {}
         made = []
         for a, m, t, active, name, players in sorted(polls, key=lambda x: x[2]):
