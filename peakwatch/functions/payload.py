@@ -33,6 +33,9 @@ REASON_BAD_SERVER = "bad_server"
 # Follows the payload while it is parsed, to prove that it is complete.
 END_MARKER = "end-of-payload"
 
+# Whether a repeated key takes its last value, as in most JSON readers, or breaks the object.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 # JSON white space: space, tab, CR and LF.
 JSON_SPACE = " \t\r\n"
 
@@ -54,8 +57,11 @@ def with_payload_checks(df: DataFrame, payload: str = "payload") -> DataFrame:
 
     ``servers`` is the list cast to :data:`SERVER_LIST_TYPE` for a valid
     payload and NULL otherwise. The payload is parsed once per row: the
-    parsed value is a column of its own, which later expressions share.
+    parsed value is a column of its own, which later expressions share. A
+    repeated key takes its last value in every session.
     """
+    # Spark has this as a session setting only, and reads it when the query is planned.
+    df.sparkSession.conf.set(REPEATED_KEYS, "true")
     # The parser ignores what follows the first value, so the payload is parsed as the
     # first element of a list that must go on with a marker.
     closed = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(f',"{END_MARKER}"]')))

@@ -130,6 +130,13 @@ def summarize_deliveries(snapshots: DataFrame, cap: int | None = DEFAULT_CAP) ->
     return with_list_summary(checked.drop("payload"), "servers", cap).drop("servers")
 
 
+def landed_polls(snapshots: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:
+    """The kept delivery of every poll, valid or not: summary, ``reason`` and the payload if broken."""
+    checked = with_payload_checks(snapshots.select("snapshot_id", *POLL_KEY, "received_at", "payload"))
+    broken = checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    return first_landed(with_list_summary(broken, "servers", cap).drop("servers"))
+
+
 def polls_from_snapshots(snapshots: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:
     """The polls table: one row per valid kept poll with its busiest server."""
     summarized = summarize_deliveries(snapshots, cap)

@@ -13,15 +13,20 @@ from peakwatch.operators import polls as P
 from peakwatch.operators import quality as Q
 from peakwatch.operators import render as R
 from peakwatch.operators import reports as RP
-from peakwatch.session import apply_job_conf, new_run_dir
-from peakwatch.sinks.writers import (append_logs, read_back, read_logs, replace_partitions,
-                                     replace_table)
+from peakwatch.session import new_run_dir
+from peakwatch.sinks.versions import VersionedTable
+from peakwatch.sinks.writers import (append_logs, read_back, read_logs, replace_days,
+                                     replace_partitions, replace_table)
 from peakwatch.sources import snapshots as S
 from peakwatch.sources import tables
 
 # Landing time that splits the first and second run of the incremental jobs.
 BACKFILL_CUTOFF = dt.datetime(2024, 7, 1, 0, 0, 0)
 
+# Times at which the scheduled runs of the resumed job are cut. Two fall on one evening.
+RUN_CUTS = (dt.datetime(2024, 10, 12, 18), dt.datetime(2024, 10, 12, 21), dt.datetime(2025, 2, 7, 20))
+RUN = T.StructField("run", T.IntegerType())
+
 OUTBOX_SCHEMA = T.StructType([
     T.StructField("appid", T.IntegerType()),
     T.StructField("map", T.StringType()),
@@ -130,7 +135,6 @@ def snapshot_to_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_outbox(outbox: DataFrame, path: str) -> DataFrame:
     """Store outbox rows by day, replacing the days present; returns the table."""
-    apply_job_conf(outbox.sparkSession)
     replace_partitions(outbox, path, ["day"])
     return read_back(outbox.sparkSession, path, OUTBOX_SCHEMA, A.OUTBOX_COLUMNS)
 
@@ -154,31 +158,34 @@ def log_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_logs(R.log_render(_decided(spark, tables_dir)), path)
 
 
+def stored_counters(out_dir: str) -> VersionedTable:
+    """The counters that the alert job keeps under ``out_dir``."""
+    return VersionedTable(f"{out_dir}/counters", COUNTERS_SCHEMA)
+
+
 def run_alerts(snapshots: DataFrame, feeds: DataFrame, counters: DataFrame, out_dir: str) -> DataFrame:
     """The whole alert job, resuming each feed's quota from its stored counter.
 
     Writes decisions, rejects, the outbox (days replaced), the ledger with
     stored counts (days replaced), appends the rendered logs, and stores the
-    new counters. Returns the decisions read back.
+    new counters as the next version of :func:`stored_counters`. Returns the
+    decisions read back.
     """
     spark = snapshots.sparkSession
-    apply_job_conf(spark)
-    decided = decided_polls(snapshots, feeds, counters)
-    # The decisions feed five outputs, so they are written once. The rejects take a
-    # second pass over the snapshots.
-    replace_table(decided, f"{out_dir}/_decided")
+    # Payloads are decoded once: polls and rejects both come from the written table.
+    replace_table(P.landed_polls(snapshots), f"{out_dir}/_landed")
+    landed = spark.read.parquet(f"{out_dir}/_landed").withColumn("day", F.to_date("polled_at"))
+    replace_table(A.decide(landed.where("reason is null").select(*P.POLL_COLUMNS), feeds, counters), f"{out_dir}/_decided")
     stored = spark.read.parquet(f"{out_dir}/_decided")
     replace_table(A.alert_decisions(stored), f"{out_dir}/decisions")
-    replace_partitions(S.snapshot_rejects(snapshots).withColumn("day", F.to_date("polled_at")),
-                       f"{out_dir}/rejects", ["day"])
-    replace_partitions(A.alert_outbox(stored), f"{out_dir}/outbox", ["day"])
+    rejects = S.rejects_of(landed).withColumn("day", F.to_date("polled_at"))
+    replace_days(rejects, f"{out_dir}/rejects", landed)
+    replace_days(A.alert_outbox(stored), f"{out_dir}/outbox", stored)
     replace_partitions(A.quota_ledger(stored, include_stored=True), f"{out_dir}/ledger", ["day"])
     append_logs(R.log_render(stored).withColumn("log_name", R.log_name_of(F.col("map"))),
                 f"{out_dir}/logs", ["polled_at", "seq"])
-    # ``counters`` may be this job's own table from the last run, so the new ones are
-    # complete in a table of their own before the old ones are replaced.
-    replace_table(A.counter_update(stored, counters), f"{out_dir}/counters_next")
-    replace_table(spark.read.parquet(f"{out_dir}/counters_next"), f"{out_dir}/counters")
+    kept = stored_counters(out_dir)
+    kept.write(A.counter_update(stored, counters), max(kept.versions(spark), default=0) + 1)
     return read_back(spark, f"{out_dir}/decisions", DECISIONS_SCHEMA, A.DECISION_COLUMNS)
 
 
@@ -194,7 +201,52 @@ def counter_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = new_run_dir(spark, "counter_update")
     run_alerts(tables.snapshots(spark, tables_dir), tables.feeds(spark, tables_dir),
                tables.alert_counters(spark, tables_dir), out_dir)
-    return read_back(spark, f"{out_dir}/counters", COUNTERS_SCHEMA, A.COUNTER_COLUMNS)
+    return stored_counters(out_dir).read(spark)
+
+
+# ---------------------------------------------------------------- scheduled runs
+
+
+def run_scheduled(polls: DataFrame, feeds: DataFrame, counters: DataFrame, out_dir: str, run: int) -> None:
+    """Decide the polls that are new since run ``run - 1`` and add their alerts to the outbox.
+
+    Each feed goes on with the daily count that the runs before left, or that ``counters``
+    holds before any. Decisions and outbox are kept by run, so a run that is repeated
+    replaces its own rows, also on a day that it shares with another one. The new
+    counters come last: a run that failed before has no effect on the next attempt.
+    """
+    spark = polls.sparkSession
+    kept = stored_counters(out_dir)
+    resumed = kept.read(spark, before=run)
+    resumed = counters if resumed is None else resumed
+    decided = f"{out_dir}/decided/run={run}"
+    replace_table(A.decide(polls, feeds, resumed), decided)
+    stored = spark.read.parquet(decided)
+    (A.alert_outbox(stored).hint("rebalance", "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("day").parquet(f"{out_dir}/outbox/run={run}"))
+    kept.write(A.counter_update(stored, resumed), run)
+
+
+def run_outbox(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alerts of all scheduled runs."""
+    return read_back(spark, f"{out_dir}/outbox", T.StructType([*OUTBOX_SCHEMA.fields, RUN]), [*A.OUTBOX_COLUMNS, "run"])
+
+
+def run_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The decisions of all scheduled runs."""
+    return read_back(spark, f"{out_dir}/decided", T.StructType([*DECISIONS_SCHEMA.fields, RUN]), [*A.DECISION_COLUMNS, "run"])
+
+
+def alert_run_resumed(spark: SparkSession, tables_dir: str, cuts: tuple[dt.datetime, ...] = RUN_CUTS) -> DataFrame:
+    """Decisions of successive runs, each over the polls made since the one before."""
+    out_dir = new_run_dir(spark, "alert_run_resumed")
+    replace_table(P.polls_from_snapshots(tables.snapshots(spark, tables_dir)), f"{out_dir}/polls")
+    polls, at = spark.read.parquet(f"{out_dir}/polls"), F.col("polled_at")
+    for run, (start, end) in enumerate(zip((None, *cuts), (*cuts, None), strict=True), 1):
+        due = polls if start is None else polls.where(at >= F.lit(str(start)).cast("timestamp_ntz"))
+        due = due if end is None else due.where(at < F.lit(str(end)).cast("timestamp_ntz"))
+        run_scheduled(due, tables.feeds(spark, tables_dir), tables.alert_counters(spark, tables_dir), out_dir, run)
+    return run_decisions(spark, out_dir)
 
 
 # ---------------------------------------------------------------- incremental jobs
@@ -209,7 +261,6 @@ def backfill_outbox(snapshots: DataFrame, feeds: DataFrame, cutoff: dt.datetime,
                     repeat_second_run: bool = True) -> DataFrame:
     """Write the outbox from early landings, then replace only the days that
     later landings touched, recomputed from every snapshot of those days."""
-    apply_job_conf(snapshots.sparkSession)
     early = snapshots.where(F.col("received_at") < F.lit(cutoff))
     write_outbox(A.alert_outbox(decided_polls(early, feeds)), path)
     days = _touched(snapshots, cutoff, ["day"])
@@ -236,7 +287,6 @@ def upsert_ledger(snapshots: DataFrame, feeds: DataFrame, cutoff: dt.datetime, p
     The ledger is partitioned by day; a touched day is recomputed for all
     feeds and its partition replaced, which upserts its feed-day rows.
     """
-    apply_job_conf(snapshots.sparkSession)
     early = snapshots.where(F.col("received_at") < F.lit(cutoff))
     replace_partitions(A.quota_ledger(decided_polls(early, feeds)), path, ["day"])
     days = _touched(snapshots, cutoff, ["day"])

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution re-plans joins and shuffle
-# sizes at runtime and splits skewed join partitions.
+# Adaptive execution re-plans joins and shuffle sizes at runtime and splits skewed
+# join partitions. Results depend on none of these settings.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
-    # A repeated key in a landed JSON object takes its last value.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Partitions over which the table readers deal landed responses and log lines. Unset,
@@ -49,18 +45,6 @@ def build_session(master: str = "local[*]", app_name: str = "peakwatch",
     return spark
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Set the runtime settings that jobs depend on for correctness.
-
-    Dynamic partition overwrite makes day-partitioned sinks replace only the
-    days a run touches; the others tune adaptive execution.
-    """
-    for key, value in RECOMMENDED_CONF.items():
-        if key == "spark.sql.session.timeZone":
-            continue
-        spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -81,11 +65,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one run."""
+    """The path of a fresh, uniquely named folder under the checkpoint root for one run."""
     root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = f"{root}/runs/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/runs/{name}-{uuid.uuid4().hex[:12]}"

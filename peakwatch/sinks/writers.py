@@ -1,7 +1,7 @@
 """Writers for the job outputs.
 
 * Day-partitioned tables (outbox, ledger, observations) use dynamic partition
-  overwrite: a run replaces exactly the days present in its input and leaves
+  overwrite: a run replaces exactly the days that it covers and leaves
   other days alone, so rerunning never adds a second copy.
 * Report and counter tables are replaced whole on each run.
 * Poller logs are appended as plain text, one folder per log.
@@ -26,6 +26,19 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
        .parquet(path))
 
 
+def replace_days(df: DataFrame, path: str, covered: DataFrame) -> None:
+    """Write ``df`` by ``day``, replacing every day that ``covered`` holds.
+
+    Covered days without rows are emptied, so what an earlier run wrote for them is gone.
+    """
+    spark = df.sparkSession
+    replace_partitions(df, path, ["day"])
+    written = spark.read.schema(df.schema).parquet(path).select("day").distinct()
+    stale = written.join(covered.select("day"), "day", "left_semi").join(df.select("day"), "day", "left_anti")
+    for row in stale.collect():  # a calendar's days at most
+        df.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/day={row.day}")
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)

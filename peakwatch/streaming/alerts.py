@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 from peakwatch.operators import alerts as A
 from peakwatch.operators import polls as P
 from peakwatch.operators import render as R
-from peakwatch.session import apply_job_conf
 from peakwatch.sinks.writers import replace_partitions
 from peakwatch.sources import snapshots as S
 from peakwatch.sources.tables import SNAPSHOTS_SCHEMA
@@ -169,7 +168,6 @@ class AlertStream:
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        apply_job_conf(spark)
         delay_s = int(self.delay.total_seconds())
         marks, wm_state = self._hour_marks(batch, batch_id)
         # One row per landed hour of the batch, so it is small and bounded by

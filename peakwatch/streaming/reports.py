@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from peakwatch.operators import reports as RP
-from peakwatch.session import apply_job_conf
 from peakwatch.sinks.writers import replace_table
 from peakwatch.sources.tables import LOG_LINES_SCHEMA
 from peakwatch.streaming import common as C
@@ -38,7 +37,6 @@ class ReportStream:
         return f"{self.out_dir}/{name}"
 
     def write_reports(self, facts: DataFrame, batch_id: int) -> None:
-        apply_job_conf(facts.sparkSession)
         facts.persist()
         try:
             pivot, top, monthly = RP.reports_from_facts(facts)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peakwatch.operators import polls as P
-from peakwatch.session import apply_job_conf
 from peakwatch.sources import snapshots as S
 from peakwatch.sources.tables import SNAPSHOTS_SCHEMA
 from peakwatch.streaming import common as C
@@ -88,7 +87,6 @@ class SnapshotStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        apply_job_conf(spark)
         fresh = keep_new_deliveries(batch, self.path("deliveries"), batch_id)
         checked = S.with_payload_checks(fresh)
         observations = S.explode_servers(checked).withColumn("day", F.to_date("polled_at"))

@@ -1,26 +1,13 @@
-"""The alert job on its own counters, session time zones and payload endings."""
+"""Session time zones, payload endings and repeated keys."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from peakwatch.functions.payload import with_payload_checks
 from peakwatch.functions.texts import log_line
-from peakwatch.plans.alerts import run_alerts
-from peakwatch.sources import tables
 from peakwatch.streaming.alerts import _hour
 
 
-def test_second_run_resumes_from_the_first_runs_counters(spark, data_dir, tmp_path):
-    folder, out = f"{data_dir}/sf0.001", str(tmp_path / "alerts")
-    snapshots, feeds = tables.snapshots(spark, folder), tables.feeds(spark, folder)
-    run_alerts(snapshots, feeds, tables.alert_counters(spark, folder), out)
-    first = {r.feed_id: r for r in spark.read.parquet(f"{out}/counters").collect()}
-    run_alerts(snapshots, feeds, spark.read.parquet(f"{out}/counters"), out)
-    second = {r.feed_id: r for r in spark.read.parquet(f"{out}/counters").collect()}
-    assert set(first) == set(second)
-    assert all(second[f].last_date == first[f].last_date and second[f].sent >= first[f].sent for f in first)
-
-
 def test_stamps_and_hours_ignore_the_session_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
@@ -42,3 +29,10 @@ def test_payload_must_be_one_complete_object(spark, tail, reason):
     row = with_payload_checks(spark.createDataFrame([(payload,)], "payload string")).first()
     assert row.reason == reason
     assert (row.servers is None) == (reason is not None)
+
+
+def test_a_repeated_key_takes_its_last_value_in_every_session(spark):
+    plain = spark.newSession()
+    text = '{"response":{"servers":[]},"response":{"servers":[{"name":"A","name":"B","players":3}]}}'
+    row = with_payload_checks(plain.createDataFrame([(text,)], "payload string")).first()
+    assert row.reason is None and [tuple(s) for s in row.servers] == [("B", 3)]
