@@ -26,9 +26,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from peakwatch.functions.times import clock_hour
 from peakwatch.operators import alerts as A
 from peakwatch.operators import polls as P
 from peakwatch.operators import render as R
+from peakwatch.sinks.versions import VersionedTable
 from peakwatch.sinks.writers import replace_partitions
 from peakwatch.sources import snapshots as S
 from peakwatch.sources.tables import SNAPSHOTS_SCHEMA
@@ -100,11 +102,6 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
-def _hour(col: str) -> F.Column:
-    """The clock hour of a timestamp without zone, the same in every session time zone."""
-    return F.expr(f"timestampadd(HOUR, hour({col}), cast(to_date({col}) AS timestamp_ntz))")
-
-
 def _ts(value: dt.datetime | None) -> F.Column:
     """A wall-clock literal, exact whatever the session or process time zone."""
     if value is None:
@@ -121,6 +118,8 @@ class AlertStream:
         self.feeds = feeds
         self.delay = delay
         self.cap = cap
+        self.watermark = VersionedTable(self.path("state/watermark"), WATERMARK_SCHEMA)
+        self.quota = VersionedTable(self.path("state/quota"), QUOTA_SCHEMA)
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -133,12 +132,12 @@ class AlertStream:
         Also returns the watermark state to store after this batch.
         """
         spark = batch.sparkSession
-        prev = C.latest_before(spark, self.path("state/watermark"), WATERMARK_SCHEMA, batch_id).collect()
-        p = prev[0] if prev else None
+        stored = self.watermark.read(spark, before=batch_id)
+        p = None if stored is None else stored.first()
         last_hour = p["last_hour"] if p else None
         max_closed = p["max_closed"] if p else None
         max_last = p["max_last"] if p else None
-        per_hour = (batch.select(_hour("received_at").alias("_hour"), "polled_at")
+        per_hour = (batch.select(clock_hour("received_at").alias("_hour"), "polled_at")
                          .groupBy("_hour").agg(F.max("polled_at").alias("_hmax")))
         # One row per landed hour of the batch: a few dozen per landed day.
         w = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -175,35 +174,32 @@ class AlertStream:
         marks = spark.createDataFrame(marks.collect(), "_hour timestamp_ntz, _m timestamp_ntz")
 
         fresh = keep_new_deliveries(batch, self.path("deliveries"), batch_id)
-        fresh = fresh.withColumn("_hour", _hour("received_at")).join(F.broadcast(marks), on="_hour", how="left")
+        fresh = fresh.withColumn("_hour", clock_hour("received_at")).join(F.broadcast(marks), on="_hour", how="left")
         behind = F.expr("timestampdiff(SECOND, polled_at, _m)")
         is_late = F.coalesce(F.col("polled_at") < F.col("_m") - F.expr(f"INTERVAL {delay_s} SECONDS"), F.lit(False))
         late = fresh.where(is_late).select("snapshot_id", "appid", "map", "polled_at", "received_at",
                                            behind.cast("bigint").alias("behind"))
-        C.write_batch(late, self.path("late"), batch_id)
+        C.replace_batch(late, self.path("late"), batch_id)
 
         checked = S.with_payload_checks(fresh.where(~is_late))
-        C.write_batch(S.rejects_of(checked), self.path("rejects"), batch_id)
+        C.replace_batch(S.rejects_of(checked), self.path("rejects"), batch_id)
         polls = P.with_list_summary(checked, "servers", self.cap).where(F.col("reason").isNull())
         configured = A.configured_polls(polls.select(*P.POLL_COLUMNS, "_hour"), self.feeds)
-        quota = C.latest_before(spark, self.path("state/quota"), QUOTA_SCHEMA, batch_id).drop(C.BATCH)
+        quota = self.quota.read(spark, before=batch_id)
+        quota = spark.createDataFrame([], QUOTA_SCHEMA) if quota is None else quota
         started = (configured.withColumn("day", F.to_date("polled_at"))
                              .join(quota, on=["appid", "map", "day"], how="left")
                              .withColumn("start", F.coalesce(F.col("sent"), F.lit(0)).cast("bigint"))
                              .drop("sent"))
         decided = A.with_outcome(A.with_daily_quota(started, ["_hour", "polled_at"]))
-        C.write_batch(decided.select(*[f.name for f in DECISIONS_SCHEMA.fields]),
-                      self.path("decisions"), batch_id)
-        stored = (C.read_all(spark, self.path("decisions"),
-                             T.StructType([*DECISIONS_SCHEMA.fields, T.StructField(C.BATCH, T.LongType())]))
-                   .where(F.col(C.BATCH) == F.lit(batch_id)).drop(C.BATCH))
+        C.replace_batch(decided.select(*DECISIONS_SCHEMA.names), self.path("decisions"), batch_id)
+        stored = C.read_batch(spark, self.path("decisions"), DECISIONS_SCHEMA, batch_id)
 
-        C.write_batch(A.alert_outbox(stored), self.path("outbox"), batch_id)
+        C.replace_batch(A.alert_outbox(stored), self.path("outbox"), batch_id)
         rendered = R.log_render(stored).withColumn("log_name", R.log_name_of(F.col("map")))
-        C.write_batch(rendered.select("log_name", "polled_at", "seq", "line"), self.path("log_table"), batch_id)
+        C.replace_batch(rendered.select("log_name", "polled_at", "seq", "line"), self.path("log_table"), batch_id)
         self._write_logs(rendered, batch_id)
 
-        self._update_ledger(spark, stored, batch_id)
         self._update_state(spark, stored, quota, wm_state, batch_id)
 
     def _write_logs(self, rendered: DataFrame, batch_id: int) -> None:
@@ -215,29 +211,28 @@ class AlertStream:
         (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("log_name", C.BATCH).text(self.path("logs")))
 
-    def _update_ledger(self, spark: SparkSession, stored: DataFrame, batch_id: int) -> None:
-        days = [r["day"] for r in stored.select("day").distinct().collect()]
-        if not days:
-            return
-        upto = C.read_before(spark, self.path("decisions"), DECISIONS_SCHEMA, batch_id + 1)
-        ledger = A.quota_ledger(upto.where(F.col("day").isin(days)))
-        replace_partitions(ledger, self.path("ledger"), ["day"])
-
     def _update_state(self, spark: SparkSession, stored: DataFrame, quota: DataFrame,
                       wm_state: dict, batch_id: int) -> None:
+        """Add this batch to the counts of open days, and replace the ledger of the days it touched.
+
+        A poll that is not late belongs to a day that is still open, so the counts hold all
+        that the ledger needs.
+        """
         spent = (stored.groupBy("appid", "map", "day")
                        .agg(F.count_if(F.col("outcome") == A.OUTCOME_SENT).alias("_new")))
         merged = (quota.join(spent, on=["appid", "map", "day"], how="full")
                        .select("appid", "map", "day",
                                (F.coalesce(F.col("sent"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0)))
                                .cast("bigint").alias("sent")))
+        touched = merged.join(stored.select("day").distinct(), "day", "left_semi")
+        replace_partitions(touched.select(*LEDGER_SCHEMA.names), self.path("ledger"), ["day"])
         newest = max(v for v in (wm_state["max_closed"], wm_state["max_last"]) if v is not None)
         watermark = newest - self.delay
         open_days = merged.where(F.date_add(F.col("day"), 1).cast("timestamp_ntz") > _ts(watermark))
-        C.write_batch(open_days, self.path("state/quota"), batch_id)
+        self.quota.write(open_days, batch_id)
         wm = spark.createDataFrame([(wm_state["last_hour"], wm_state["max_closed"], wm_state["max_last"])],
                                    WATERMARK_SCHEMA)
-        C.write_batch(wm, self.path("state/watermark"), batch_id)
+        self.watermark.write(wm, batch_id)
 
     # ------------------------------------------------------------ running
 

@@ -6,8 +6,7 @@ micro-batch in ``foreachBatch``. Exactly-once output comes from two rules:
 * every table a batch writes is partitioned by ``batch_id`` (with dynamic
   partition overwrite), so a batch replayed after a restart replaces what
   its interrupted attempt wrote instead of adding to it;
-* state for batch ``N`` is read only from versions written by batches
-  before ``N``.
+* state for batch ``N`` is the newest version that batches before ``N`` left.
 
 Spark's own checkpoint records which files each batch covered.
 """
@@ -53,21 +52,12 @@ def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: i
     return spark.read.schema(schema).parquet(_batch_path(path, batch_id))
 
 
-def read_before(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (none if the table is new)."""
-    full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path).where(F.col(BATCH) < F.lit(batch_id))
-
-
-def latest_before(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """The newest state version written before ``batch_id``."""
-    older = read_before(spark, path, schema, batch_id)
-    last = older.agg(F.max(BATCH).alias("_last")).collect()[0]["_last"]
-    if last is None:
-        return older.limit(0)
-    return older.where(F.col(BATCH) == F.lit(last))
+def read_folders(spark: SparkSession, path: str, schema: T.StructType, folders: list[str]) -> DataFrame:
+    """Rows of some partition folders of a table, without listing the others; missing ones hold none."""
+    found = [f"{path}/{folder}" for folder in folders if table_exists(spark, f"{path}/{folder}")]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*found)
 
 
 def read_all(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -20,10 +20,14 @@ from peakwatch.streaming.alerts import AlertStream
 from peakwatch.streaming.arrivals import ArrivalAlerts
 from peakwatch.streaming.reports import ReportStream
 from peakwatch.streaming.snapshots import SnapshotStream
+from peakwatch.streaming.status import FeedStatus
 
 # Number of landing rounds, hence of restarts minus one, in a replay.
 DEFAULT_ROUNDS = 3
 
+# Delays, in seconds, for which the kept late deliveries are counted.
+LONGER_DELAYS = {"within_6h": 21_600, "within_1d": 86_400, "within_3d": 259_200}
+
 
 def hour_bounds(df: DataFrame, col: str, rounds: int) -> list[dt.datetime | None]:
     """Split points of ``col`` into ``rounds`` spans, each on a whole hour."""
@@ -121,6 +125,26 @@ def stream_poll_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_snapshot_stream(spark, tables_dir, "stream_poll_summary").polls(spark)
 
 
+def stream_feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live board after all responses have landed."""
+    out_dir = new_run_dir(spark, "stream_feed_status")
+    job = FeedStatus(out_dir)
+    replay(tables.snapshots(spark, tables_dir), "received_at", f"{out_dir}/landing", job.start)
+    return job.board(spark)
+
+
+def late_polls_by_feed(late: DataFrame) -> DataFrame:
+    """Late deliveries per feed and day, and how many a longer delay would have kept."""
+    return late.groupBy("appid", "map", F.to_date("polled_at").alias("day")).agg(
+        F.count("*").alias("late"), F.max("behind").alias("max_behind"),
+        *[F.count_if(F.col("behind") <= seconds).alias(name) for name, seconds in LONGER_DELAYS.items()])
+
+
+def stream_late_polls_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of the deliveries that the streaming alert job left out."""
+    return late_polls_by_feed(late_polls(spark, tables_dir))
+
+
 def stream_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reports kept current by the report stream, in long form."""
     out_dir = new_run_dir(spark, "stream_report_refresh")

@@ -64,6 +64,9 @@ class ReportStream:
         return [reports, rejects]
 
     def long_form(self, spark: SparkSession) -> DataFrame:
+        """The reports as they stand; none before the first line has landed."""
+        if not C.table_exists(spark, self.path("monthly_peak")):
+            return spark.createDataFrame([], LONG_FORM_SCHEMA)
         return RP.long_form(spark.read.parquet(self.path("heatmap_cells")),
                             spark.read.parquet(self.path("top_servers")),
                             spark.read.parquet(self.path("monthly_peak")))

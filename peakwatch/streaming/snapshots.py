@@ -17,8 +17,6 @@ from peakwatch.sources import snapshots as S
 from peakwatch.sources.tables import SNAPSHOTS_SCHEMA
 from peakwatch.streaming import common as C
 
-DELIVERIES_SCHEMA = T.StructType([*SNAPSHOTS_SCHEMA.fields, T.StructField("day", T.DateType())])
-
 POLLS_SCHEMA = T.StructType([
     T.StructField("appid", T.IntegerType()),
     T.StructField("map", T.StringType()),
@@ -48,31 +46,31 @@ REJECTS_SCHEMA = T.StructType([
 ])
 
 
-def new_arrivals(batch: DataFrame, deliveries_path: str, batch_id: int) -> DataFrame:
-    """The first delivery of each poll in ``batch`` that no earlier batch kept.
+def keep_new(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store the first row of each poll that no earlier batch holds, and return these rows read back.
 
-    Earlier deliveries are looked up only in the poll days the batch holds
-    (the kept-deliveries table is partitioned by day, so the rest is pruned)
-    and only their key columns are read.
+    ``rows`` have the poll's key, ``received_at`` and ``snapshot_id``. The stored table is both
+    the record of arrived polls and a cut in the lineage. It is laid out by poll day and
+    batch, and only folders of days that the batch holds are looked at.
     """
-    spark = batch.sparkSession
-    first = S.first_landed(batch.select(*S.DELIVERY_COLUMNS)).withColumn("day", F.to_date("polled_at"))
-    days = [r["day"] for r in first.select("day").distinct().collect()]
-    seen = C.read_before(spark, deliveries_path, DELIVERIES_SCHEMA, batch_id).where(F.col("day").isin(days))
-    return first.join(seen.select(*S.POLL_KEY), on=S.POLL_KEY, how="left_anti")
+    spark = rows.sparkSession
+    first = S.first_landed(rows).withColumn("day", F.to_date("polled_at"))
+    schema = T.StructType([*first.schema.fields, T.StructField(C.BATCH, T.LongType())])
+    days = [f"day={r.day}" for r in rows.select(F.to_date("polled_at").alias("day")).distinct().collect()]
+    seen = C.read_folders(spark, path, schema, days).where(F.col(C.BATCH) < batch_id)
+    C.write_batch(first.join(seen.select(*S.POLL_KEY), on=S.POLL_KEY, how="left_anti"), path, batch_id, ["day"])
+    return C.read_folders(spark, path, schema, [f"{day}/{C.BATCH}={batch_id}" for day in days]).drop(C.BATCH)
 
 
 def keep_new_deliveries(batch: DataFrame, deliveries_path: str, batch_id: int) -> DataFrame:
-    """Store this batch's first deliveries and return them read back.
+    """This batch's first deliveries, payloads included (see :func:`keep_new`)."""
+    return keep_new(batch.select(*S.DELIVERY_COLUMNS), deliveries_path, batch_id)
 
-    The stored table is both the record of arrived polls and a cut in the
-    lineage, so later steps of the batch do not repeat the dedupe.
-    """
-    spark = batch.sparkSession
-    C.write_batch(new_arrivals(batch, deliveries_path, batch_id), deliveries_path, batch_id, ["day"])
-    return (C.read_all(spark, deliveries_path,
-                       T.StructType([*DELIVERIES_SCHEMA.fields, T.StructField(C.BATCH, T.LongType())]))
-             .where(F.col(C.BATCH) == F.lit(batch_id)).drop(C.BATCH))
+
+def new_polls(batch: DataFrame, path: str, batch_id: int, cap: int | None = P.DEFAULT_CAP) -> DataFrame:
+    """Valid polls that arrive with this batch. Their payloads are not stored (see :func:`keep_new`)."""
+    kept = keep_new(P.summarize_deliveries(batch, cap), path, batch_id)
+    return kept.where(F.col("reason").isNull()).select(*P.POLL_COLUMNS)
 
 
 class SnapshotStream:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from peakwatch.functions.payload import with_payload_checks
 from peakwatch.functions.texts import log_line
-from peakwatch.streaming.alerts import _hour
+from peakwatch.functions.times import clock_hour
 
 
 def test_stamps_and_hours_ignore_the_session_zone(spark):
@@ -14,7 +14,7 @@ def test_stamps_and_hours_ignore_the_session_zone(spark):
     try:
         # This hour does not exist on the clocks of New York.
         row = spark.range(1).select(F.expr("timestamp_ntz'2024-03-10 02:30:00'").alias("t")).select(
-            log_line(F.col("t"), F.lit("m")).alias("line"), _hour("t").cast("string").alias("hour")).first()
+            log_line(F.col("t"), F.lit("m")).alias("line"), clock_hour("t").cast("string").alias("hour")).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row.line == "2024-03-10 02:30:00 - INFO - m"
