@@ -162,3 +162,22 @@ def feed_daily_summary(decided: DataFrame) -> DataFrame:
                         F.count_if(F.col("outcome").isin(OUTCOME_SENT, OUTCOME_EXHAUSTED)).alias("candidates"),
                         F.count_if(F.col("outcome") == OUTCOME_SENT).alias("sent"),
                         F.count_if(F.col("outcome") == OUTCOME_EXHAUSTED).alias("exhausted")))
+
+
+def addresses(feeds: DataFrame) -> DataFrame:
+    """Each feed's distinct addresses, without surrounding blanks and with A to Z in lower case."""
+    entry = F.translate(F.btrim("entry", F.lit(" \t")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return (feeds.select("feed_id", *FEED_KEY, "label", F.explode(F.split("recipients", ",")).alias("entry"))
+            .select("feed_id", *FEED_KEY, "label", entry.alias("recipient")).where("recipient != ''").distinct())
+
+
+def daily_digest(polls: DataFrame, feeds: DataFrame, template: str = SUBJECT) -> DataFrame:
+    """One mail per address and day with the busiest poll of each of its feeds, the busiest feed first."""
+    best = (polls.where("active").groupBy(*FEED_KEY, F.to_date("polled_at").alias("day"))
+            .agg(F.min(F.struct((-F.col("top_players")).alias("less"), "polled_at", "top_name", "top_players")).alias("best"))
+            .select(*FEED_KEY, "day", "best.*"))
+    line = F.concat(F.substring(F.col("polled_at").cast("string"), 1, 19), F.lit(" - "),
+                    alert_subject(F.col("label"), F.col("top_name"), F.col("top_players"), template))
+    entries = F.sort_array(F.collect_list(F.struct("less", "polled_at", "feed_id", line.alias("line"))))
+    return (best.join(addresses(feeds), FEED_KEY).groupBy("recipient", "day")
+            .agg(F.transform(entries, lambda e: e["line"]).alias("lines")))

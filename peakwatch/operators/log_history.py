@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from peakwatch.functions import logparse as lp
 from peakwatch.functions.texts import SENDING_MESSAGE
+from peakwatch.operators.render import log_name_of
 from peakwatch.operators.reports import activity_table
 
 # Characters of the time stamp, and what follows it in lines that are no errors.
@@ -14,6 +15,9 @@ STAMP_CHARS, INFO = 19, " - INFO - "
 FOUND, NO_ONE = "Found people playing", "No one playing"
 FAILURE = " - ERROR - Error sending email:"
 
+# A line is stamped when it is written: up to this far from a landed poll, it is of the same poll.
+SAME_POLL_SECONDS = 150
+
 # A server's name up to the last " : ", then its players.
 _LEADER = r"(?s)\A(.*) : ([0-9]+)\z"
 
@@ -66,3 +70,30 @@ def mail_report(scanned: DataFrame) -> DataFrame:
     return dated.groupBy("log_name", "date").agg(
         F.count_if(~failed).alias("attempts"), F.count_if(failed).alias("failures"),
         F.sort_array(F.collect_set(F.when(failed, cause))).alias("causes"))
+
+
+def with_feed(log_polls: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Log polls with the ``appid`` and ``map`` of the feed that the log is named after, NULL without one."""
+    owners = (feeds.groupBy("map").agg(F.min_by("appid", "feed_id").alias("appid"))
+              .withColumn("log_name", log_name_of(F.col("map"))))
+    return log_polls.join(owners, "log_name", "left")
+
+
+def merged_history(polls: DataFrame, log_polls: DataFrame) -> DataFrame:
+    """All landed polls, and those log polls that no landed one of the feed is close to.
+
+    Polls meet by spans of ``SAME_POLL_SECONDS``: a close one is in the same span or a
+    neighbouring one.
+    """
+    def span(at: str) -> Column:
+        return F.floor(F.expr(f"timestampdiff(SECOND, timestamp_ntz'1970-01-01 00:00:00', {at})") / SAME_POLL_SECONDS)
+
+    landed = polls.select("appid", "map", F.col("polled_at").alias("landed_poll"),
+                          F.explode(F.sequence(span("polled_at") - 1, span("polled_at") + 1)).alias("span"))
+    known = log_polls.withColumn("span", span("polled_at")).alias("log")
+    apart = F.abs(F.expr("timestampdiff(MICROSECOND, log.polled_at, landed.landed_poll)"))
+    same = [F.col(f"log.{c}") == F.col(f"landed.{c}") for c in ("appid", "map", "span")]
+    alone = known.join(landed.alias("landed"), [*same, apart <= SAME_POLL_SECONDS * 1_000_000], "left_anti")
+    columns = ["appid", "map", "polled_at", "active", "top_name", "top_players"]
+    return (polls.select(*columns, F.lit("snapshot").alias("source"))
+            .unionByName(alone.select(*columns, F.lit("log").alias("source"))))
