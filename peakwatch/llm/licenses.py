@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,14 +80,16 @@ NAMES = {
 }
 
 _GRANTED = (r"(?:licen[sc]ed|released|distributed|available|published|provided|covered|governed|modify it|"
-            r"modify this document) (?:under|by) (?:the )?(?:terms of )?(?:an? |the )?")
+            r"modify this document) {} (?:the )?(?:terms of )?(?:an? |the )?")
+# Many names are also those of publishers, so without the word licence only "under" will do.
+_BY_LICENCE, _UNDER = _GRANTED.format("(?:under|by)"), _GRANTED.format("under")
 
 # (wording around a name, words a text must hold, confidence), surest first. ``name`` may and
 # ``licence`` does hold the word licence, before the version or after it.
 WORDINGS = (
     (r"spdx licen[sc]e identifier {name}", ("spdx",), 1.0),
-    (_GRANTED + r"{licence}", ("licen",), 0.95),
-    (_GRANTED + r"{name}", ("under",), 0.9),
+    (_BY_LICENCE + r"{licence}", ("licen",), 0.95),
+    (_UNDER + r"{name}", ("under",), 0.9),
     (r"subject to (?:the )?(?:terms of )?(?:the )?{licence}", ("subject", "licen"), 0.9),
     (r"(?:{licence}|{name} licen[sc]ed)", ("licen",), 0.8),
     (r"licen[sc]e (?:is |type )?{name}", ("licen",), 0.7),
@@ -194,22 +197,27 @@ def detect(text: str, rules: tuple[Rule, ...]) -> list[Detection]:
             held[keyword] = keyword in text
         return held[keyword]
 
+    spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32) == 32)
     found = []
     for priority, rule in enumerate(rules):
         if not all(map(holds, rule.keywords)):
             continue
+        places = []
         match = rule.pattern.search(text)
         while match:
-            first = text.count(" ", 0, match.start())
-            found.append(Detection(rule.label, first, first + match[0].count(" ") + 1, rule.confidence, priority))
+            places.append(match.span())
             match = rule.pattern.search(text, match.start() + 1)
+        for first, last in np.searchsorted(spaces, np.array(places, np.int64).reshape(-1, 2)).tolist():
+            found.append(Detection(rule.label, first, last + 1, rule.confidence, priority))
     found.sort(key=lambda d: (d.priority >= len(PHRASES), -d.confidence, d.first - d.end, d.priority))
-    kept: list[Detection] = []
+    # Detections are short, so one that holds another starts at most a few words before it.
+    longest = max((d.end - d.first for d in found), default=0)
+    kept: dict[int, list[Detection]] = {}
     for d in found:
-        if not any(k.first <= d.first and d.end <= k.end and (k.label, k.priority) != (d.label, d.priority)
-                   for k in kept):
-            kept.append(d)
-    return sorted(kept, key=lambda d: (d.first, d.end, d.priority))
+        around = (k for first in range(d.end - longest, d.first + 1) for k in kept.get(first, ()))
+        if not any(d.end <= k.end and (k.label, k.priority) != (d.label, d.priority) for k in around):
+            kept.setdefault(d.first, []).append(d)
+    return sorted((d for same_start in kept.values() for d in same_start), key=lambda d: (d.first, d.end, d.priority))
 
 
 def scan(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -1,4 +1,5 @@
 import re
+import time
 
 from tests.llm.texts import odd_texts, saved
 
@@ -120,3 +121,17 @@ def test_version_before_or_after_the_word_licence():
         assert labels_of(text) == {"apache-2"}, text
     for text in ("GPLv3 license", "GNU GPL v3 licensed", "GNU General Public License v3.0", "License: GPL-3.0-or-later"):
         assert labels_of(text) == {"gpl-3"}, text
+
+
+def test_publishers_are_no_licences():
+    for text in ("A study published by MIT found that sleep under stress is short", "Distributed by PHP under contract"):
+        assert labels_of(text) == set(), text
+    assert labels_of("governed by the MIT license") == {"mit"}
+
+
+def test_a_long_text_full_of_notices_takes_time_in_proportion():
+    text = " ".join(["cc by nc released under the mit license"] * 25_000)  # 1 MB
+    started = time.process_time()
+    found = licenses.detect(text, licenses.signature_rules())
+    assert time.process_time() - started < 30
+    assert len(found) >= 50_000 and {d.label for d in found} == {"cc-by-nc", "mit"}

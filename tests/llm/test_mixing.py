@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 from tests.llm.texts import documents, odd_texts
 
 from peakwatch.llm import mixing
@@ -29,6 +30,26 @@ def test_rows_are_whole_and_follow_the_weights(spark):
         assert abs(sum(r.source == "small" for r in ordered[:n]) - n / 2) <= 10
 
 
+@pytest.mark.parametrize("sources", [5_000, 20_000])
+def test_any_number_of_sources_meets_its_weights(spark, sources):
+    docs = spark.range(4 * sources).select(
+        "id", F.when(F.col("id") % 2 == 0, "s0").otherwise(F.concat(F.lit("s"), 1 + F.floor(F.col("id") / 2) % (sources - 1))).alias("source"),
+        F.lit(100).alias("size"), F.lit("x").alias("slot"))
+    weights = {"s0": 0.5, "s1": 0.1} | {f"s{i}": 0.4 * (1 + i % 3) / (2 * (sources - 2)) for i in range(2, sources)}
+    out = mixing.mix(docs, "size", key="id", weights=weights, block_size=100).groupBy("source").agg(
+        F.count("*").alias("n"), F.min("slot").alias("first"), F.max("slot").alias("last")).collect()
+    assert len(out) == sources and sum(r.n for r in out) == 4 * sources
+    found = {r.source: r for r in out}
+    # A source with share w runs its n blocks in n / w slots.
+    n, last = found["s0"].n, found["s0"].last
+    assert abs(n / (last + 1) - 0.5) < 0.02
+    light, heavy = ([r.last - r.first for r in out if r.source not in ("s0", "s1") and r.n == 2
+                     and int(r.source[1:]) % 3 == k] for k in (0, 2))
+    for spans, weight in ((light, 1), (heavy, 3)):
+        expected = 2 * (sources - 2) / 0.4 / weight  # from one block to the next
+        assert all(abs(s / expected - 1) < 0.1 for s in spans) and spans
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_texts())
     docs = docs.unionByName(docs)
