@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakwatch.llm.tables import read_table
+from peakwatch.session import new_run_dir
 
 # Largest share of a site's pages that may hold a line.
 MAX_RATIO = 0.1
@@ -52,7 +53,9 @@ def drop_boilerplate(pages: DataFrame, host: str, text: str = "text", max_ratio:
     without a host belong to no site and keep their text; a null text stays null.
 
     A site has at most (mean lines per page / ``max_ratio``) boilerplate lines, so
-    the list that is joined to each page is short however many pages there are.
+    the list that is joined to each page is short however many pages there are. It is
+    written first: Spark then knows its size, and leaves the pages where they are if the
+    list can be broadcast. A column of ``pages`` named ``lines_removed`` is replaced.
     """
     lines = F.filter(F.split(F.col("_text"), "\n"), lambda line: F.trim(line) != "")
     lean = pages.select(F.col(host).alias("_host"), F.col(text).alias("_text")).where(F.col("_host").isNotNull())
@@ -61,14 +64,21 @@ def drop_boilerplate(pages: DataFrame, host: str, text: str = "text", max_ratio:
     totals = lean.groupBy("_host").agg(F.count("*").alias("_pages"))
     listed = (common.join(totals, "_host").where(F.col("_holding") > max_ratio * F.col("_pages"))
               .groupBy("_host").agg(F.collect_list("_line").alias("_boilerplate")))
-    own = F.split(pages[text], "\n")
-    joined = pages.join(listed, pages[host] == listed["_host"], "left")
+    path = f"{new_run_dir(pages.sparkSession, 'boilerplate')}/lines"
+    listed.write.parquet(path)
+    listed = pages.sparkSession.read.parquet(path)
+    # All other columns travel in one, so that none can have the name of a new one.
+    columns = [c for c in pages.columns if c != "lines_removed"]
+    packed = pages.select(F.struct(*[c for c in columns if c != text] or [F.lit(None)]).alias("page"), F.col(text).alias("text"),
+                          F.col(host).alias("host"))
+    own = F.split("text", "\n")
     kept = F.filter(own, lambda line: (F.trim(line) == "") | ~F.array_contains("_boilerplate", _line_key(line)))
-    cleaned = joined.withColumn("_kept", F.when(F.col("_boilerplate").isNotNull(), kept))
+    cleaned = packed.join(listed, F.col("host") == F.col("_host"), "left").withColumn(
+        "kept", F.when(F.col("_boilerplate").isNotNull(), kept))
     return cleaned.select(
-        *[F.when(F.col("_kept").isNull(), pages[c]).otherwise(F.array_join("_kept", "\n")).alias(c)
-          if c == text else pages[c] for c in pages.columns],
-        F.coalesce(F.size(own) - F.size("_kept"), F.lit(0)).cast("long").alias("lines_removed"))
+        *[F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias(c)
+          if c == text else F.col("page")[c].alias(c) for c in columns],
+        F.coalesce(F.size(own) - F.size("kept"), F.lit(0)).cast("long").alias("lines_removed"))
 
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

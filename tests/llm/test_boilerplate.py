@@ -4,7 +4,7 @@ from peakwatch.llm import boilerplate
 
 
 def pages(spark, rows):
-    return spark.createDataFrame(rows, "page_id long, host string, text string, _lines string")
+    return spark.createDataFrame(rows, "page_id long, host string, text string, _kept string")
 
 
 def test_lines_above_the_ratio_go_on_that_site_only(spark):
@@ -21,7 +21,7 @@ def test_lines_above_the_ratio_go_on_that_site_only(spark):
             assert r.lines_removed == source[2].count("menu")
         else:
             assert r.text == source[2] and r.lines_removed == 0
-        assert r._lines == source[3]
+        assert r._kept == source[3]
 
 
 def test_small_sites_lose_repeated_lines_and_keep_single_ones(spark):

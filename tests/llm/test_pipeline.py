@@ -32,6 +32,18 @@ def test_all_stages_on_odd_documents(spark, tmp_path):
     assert kept["source mixing"] == kept["near duplicates"]
 
 
+def test_columns_of_the_documents_may_have_any_name(spark, tmp_path):
+    names = ["slot", "block", "place", "size", "lines_removed", "_kept", "kept", "page", "host", "others", "document", "rows", "stays"]
+    docs = spark.createDataFrame([(i, article(i), "en", "a", 1) for i in range(9)], SCHEMA)
+    docs = docs.selectExpr("*", *[f"doc_id + {i} AS {name}" for i, name in enumerate(names)])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        docs.write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    rows = docs.collect()
+    assert len(rows) == 9 and all(r[name] == r.doc_id + i for r in rows for i, name in enumerate(names))
+
+
 def test_run_packs_what_is_left(spark, tmp_path):
     folder = saved(spark, tmp_path, [article(n) for n in range(12)])
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == set(range(12))
