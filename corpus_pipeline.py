@@ -22,8 +22,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_source_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that their source repeats; ``n_chars`` follows the text."""
-    cleaned = boilerplate.drop_boilerplate(docs, "source").withColumn("n_chars", F.length("text"))
-    return cleaned.select(*[F.col(f.name).cast(f.dataType) for f in docs.schema])
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    cleaned = boilerplate.drop_boilerplate(docs.select("source", "text", others), "source")
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return cleaned.select(*[new.get(f.name, F.col("others")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +47,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, in an order that mixes the sources by weight."""
-    sized = docs.withColumn("n_chars_now", F.length("text"))
-    return mixing.mix(sized, "n_chars_now").orderBy("slot", "place", "doc_id").select(docs.columns)
+    sized = docs.select("doc_id", "source", F.length("text").alias("size"), F.struct("*").alias("document"))
+    return mixing.mix(sized, "size").orderBy("slot", "place", "doc_id").select("document.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
