@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 
 from peakwatch.llm import grams
 from peakwatch.llm.tables import read_table
-from peakwatch.session import checkpoint_root
+from peakwatch.session import checkpoint_root, new_run_dir
 
 SHINGLE_WORDS = 5
 # Similarity in per cent from which two documents are linked.
 PER_CENT = 75
 # Rounds in which each set is compared with one leader per shared shingle.
 LEADER_ROUNDS = 1
-# Most pairs whose ids are broadcast, 16 bytes each.
-BROADCAST_PAIRS = 1_000_000
 
 _SETS = ("doc_id long, n_shingles long, equal_key long, oddity double, shared array<long>, "
          "first_order array<long>, second_order array<int>, third_order array<int>")
@@ -100,15 +98,14 @@ def _possible(a: Column, b: Column, left: str) -> Column:
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) that agree in the other orders and are similar enough.
 
-    Only sets that occur in a pair are moved. They are picked by a broadcast of the ids
-    when the counted pairs are few enough, else by a join.
+    Only sets that occur in a pair are moved. Their ids are written first, so that Spark
+    knows their size when it chooses how to join.
     """
     pairs = pairs.checkpoint()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if pairs.count() <= BROADCAST_PAIRS:
-        ids = F.broadcast(ids)
+    path = f"{new_run_dir(pairs.sparkSession, 'pairs')}/ids"
+    pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(path)
     packed = sets.select("doc_id", F.struct("n_shingles", "shared", "second_order", "third_order").alias("set")).join(
-        ids, "doc_id", "left_semi")
+        pairs.sparkSession.read.parquet(path), "doc_id", "left_semi")
     both = (pairs.join(packed.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
             .join(packed.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b")), "b"))
     a, b = F.col("set_a"), F.col("set_b")
