@@ -1,14 +1,16 @@
 """Document fingerprints by consistent weighted sampling.
 
 The terms of a text are its pairs of neighbouring words, each weighted by how
-often it occurs. As weights are whole numbers, a term of weight w stands for w
-numbered copies, and the copies of all terms compete for every position of the
-fingerprint. Two texts agree on the winner of a position with a probability equal
-to the generalised Jaccard similarity of their weights.
-
-A copy bids for one position in each round, in an order drawn from its hash, and a
-bid of an earlier round beats all later ones. The rounds can thus stop as soon as
-every position has a bid: the winners are those of all rounds.
+often it occurs. Bids arrive at random times for every position of the fingerprint,
+spread evenly over the weight axis of a term, and a text receives those below its own
+weight. The first bid wins a position. Two texts agree on the winner with a probability
+equal to the generalised Jaccard similarity of their weights.
+
+The time of a term's n-th bid is gamma distributed with shape n: it is the sum of n
+exponential waits, drawn from hashes, so that all texts see the same times. A text of
+total weight W has its first bid for a position after 1 / W on average. Later bids than
+a small multiple of this are only drawn if a position is still without one. The weight
+axis is cut into cells that double in width, which keeps the work for a heavy term small.
 """
 
 from __future__ import annotations
@@ -20,15 +22,19 @@ from peakwatch.llm.tables import bind, read_table, words_of
 
 # Positions of a fingerprint; a power of two. The error of a likeness is at most about 0.5 / sqrt(POSITIONS).
 POSITIONS = 64
-# Bids after which nearly every text has one for each position.
-ENOUGH_BIDS = 8 * POSITIONS
+# Times up to which bids are drawn, in units of 1 / total weight. The first leaves about one text in
+# seventeen without a bid for some position, the second one in 2,500, the last one in 10^26.
+HORIZONS = (7, 12, 64)
 # Ids per group when each document is paired with the one after it.
 IDS_PER_GROUP = 4_096
 
-# How a bid is packed into a long: position, round, value. The value's lowest bits name the winner.
+# How a bid is packed into a long: position, then time. The time's lowest bits name the winner.
 _POSITION_BITS = POSITIONS.bit_length() - 1
-_VALUE_BITS = 63 - 2 * _POSITION_BITS
+_TIME_BITS = 63 - _POSITION_BITS
+_TICKS = float(1 << _TIME_BITS) / HORIZONS[-1]
 _CODE_BITS = 16
+# Bits of a hash that make a random number between 0 and 1.
+_RANDOM_BITS = 48
 
 
 def term_hashes(text: Column) -> Column:
@@ -52,22 +58,57 @@ def repeated_terms(ordered: Column) -> Column:
     return bind(F.filter(ordered, lambda h, i: h.eqNullSafe(F.get(ordered, i - 1))), runs)
 
 
-def copies(ordered: Column) -> Column:
-    """A hash for each copy of each term of a sorted array; first copies may be listed again."""
-    return F.concat(ordered, F.flatten(F.transform(repeated_terms(ordered), lambda term: F.transform(
-        F.sequence(F.lit(2), term["w"]), lambda number: F.xxhash64(term["h"], number)))))
+def _uniform(drawn: Column) -> Column:
+    """A number between 0 and 1, both excluded, from the upper bits of a hash."""
+    return (F.shiftrightunsigned(drawn, 64 - _RANDOM_BITS) + 0.5) / float(1 << _RANDOM_BITS)
 
 
-def bid(copy: Column, turn: Column) -> Column:
-    """A copy's bid in a round, as one long that sorts by position, then by round and value.
+def _cell(name: Column, width: Column, share: Column) -> Column:
+    return F.struct(name.alias("name"), width.alias("width"), share.alias("share"), F.lit(0.0).alias("time"))
 
-    The step from one position to the next is odd, so a copy reaches each position once.
+
+def weight_cells(ordered: Column) -> Column:
+    """The cells of the weight axis that the terms of a sorted array of hashes reach.
+
+    The first cell of a term ends at weight 1, the next at 2, 4, 8 and so on. ``share``
+    is the part of a cell below the term's weight. First cells may be listed again,
+    which changes nothing, as their bids are equal.
     """
-    step = F.shiftrightunsigned(copy, _POSITION_BITS).bitwiseOR(F.lit(1)).bitwiseAND(F.lit(POSITIONS - 1))
-    position = (copy.bitwiseAND(F.lit(POSITIONS - 1)) + step * turn).bitwiseAND(F.lit(POSITIONS - 1))
-    return (F.shiftleft(position, _VALUE_BITS + _POSITION_BITS)
-            .bitwiseOR(F.shiftleft(turn.cast("long"), _VALUE_BITS))
-            .bitwiseOR(F.xxhash64(copy, turn).bitwiseAND(F.lit((1 << _VALUE_BITS) - 1))))
+    def further(term: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.ceil(F.log2(term["w"])).cast("int")), lambda level: bind(
+            F.pow(F.lit(2.0), level - 1), lambda start: _cell(
+                F.xxhash64(term["h"], level), start, F.least(F.lit(1.0), (term["w"] - start) / start))))
+
+    return F.concat(F.transform(ordered, lambda h: _cell(h, F.lit(1.0), F.lit(1.0))),
+                    F.flatten(F.transform(repeated_terms(ordered), further)))
+
+
+def bids_until(cells: Column, horizon: Column) -> Column:
+    """All bids of the cells before a time, as longs that sort by position, then time."""
+    def packed(cell: Column, turn: Column) -> Column:
+        return F.shiftleft(F.xxhash64(cell["name"], turn), _TIME_BITS).bitwiseAND(F.lit((1 << 63) - 1)).bitwiseOR(
+            (cell["time"] * _TICKS).cast("long"))
+
+    def take_turn(state: Column, turn: Column) -> Column:
+        """The next bid of every cell that has not passed the horizon."""
+        later = F.filter(F.transform(state["open"], lambda c: F.struct(
+            c["name"].alias("name"), c["width"].alias("width"), c["share"].alias("share"),
+            (c["time"] - F.ln(_uniform(F.xxhash64(c["name"], turn))) / (c["width"] * POSITIONS)).alias("time"))),
+            lambda c: c["time"] < horizon)
+
+        def reached(c: Column) -> Column:
+            return (c["share"] == 1.0) | (_uniform(F.xxhash64(turn, c["name"])) <= c["share"])
+
+        return F.when(F.size(state["open"]) == 0, state).otherwise(bind(later, lambda cells: F.struct(
+            cells.alias("open"),
+            F.concat(state["bids"], F.transform(F.filter(cells, reached), lambda c: packed(c, turn))).alias("bids"))))
+
+    # Ten standard deviations above the mean number of bids of the widest cell.
+    mean = F.array_max(F.transform(cells, lambda c: c["width"])) * horizon * POSITIONS
+    turns = bind(mean, lambda m: F.ceil(m + F.sqrt(m) * 10 + 15).cast("int"))
+    return F.aggregate(F.sequence(F.lit(1), turns),
+                       F.struct(cells.alias("open"), F.array().cast("array<bigint>").alias("bids")),
+                       take_turn, lambda state: state["bids"])
 
 
 def fingerprint(text: Column) -> Column:
@@ -77,27 +118,26 @@ def fingerprint(text: Column) -> Column:
     text and one without words have an empty one.
     """
     def place(packed: Column) -> Column:
-        return F.shiftrightunsigned(packed, _VALUE_BITS + _POSITION_BITS)
-
-    def best(competing: Column, rounds: Column) -> Column:
-        bids = F.flatten(F.transform(F.sequence(F.lit(0), rounds - 1), lambda turn: F.transform(
-            competing, lambda copy: bid(copy, turn))))
-        return bind(F.sort_array(bids), lambda s: F.filter(
-            s, lambda x, i: (i == 0) | (place(x) != place(F.get(s, i - 1)))))
+        return F.shiftrightunsigned(packed, _TIME_BITS)
 
-    def winners(competing: Column) -> Column:
-        rounds = F.least(F.ceil(F.lit(ENOUGH_BIDS) / F.size(competing)), F.lit(POSITIONS)).cast("int")
-        more = F.least(rounds * 8, F.lit(POSITIONS))
+    def winners(given: Column) -> Column:
+        def first_bids(horizon: int) -> Column:
+            bids = bids_until(given["cells"], F.lit(float(horizon)) / given["weight"])
+            return bind(F.sort_array(bids), lambda s: F.filter(
+                s, lambda x, i: (i == 0) | (place(x) != place(F.get(s, i - 1)))))
 
         def complete(found: Column, otherwise: Column) -> Column:
             return bind(found, lambda f: F.when(F.size(f) == POSITIONS, f).otherwise(otherwise))
 
-        found = complete(best(competing, rounds), complete(best(competing, more), best(competing, F.lit(POSITIONS))))
+        found = first_bids(HORIZONS[-1])
+        for horizon in reversed(HORIZONS[:-1]):
+            found = complete(first_bids(horizon), found)
         return F.transform(found, lambda x: (
             x.bitwiseAND(F.lit((1 << _CODE_BITS) - 1)) - (1 << _CODE_BITS - 1)).cast("short"))
 
     return bind(F.sort_array(term_hashes(text)), lambda ordered: F.when(
-        F.size(ordered) == 0, F.array().cast("array<short>")).otherwise(bind(copies(ordered), winners)))
+        F.size(ordered) == 0, F.array().cast("array<short>")).otherwise(bind(
+            F.struct(weight_cells(ordered).alias("cells"), F.size(ordered).alias("weight")), winners)))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -121,13 +161,16 @@ def as_string(winners: Column) -> Column:
         F.lower(F.hex(x.cast("int") + (1 << _CODE_BITS - 1))), 4, "0")), "")
 
 
-def with_next(docs: DataFrame, columns: list[str], ids_per_group: int = IDS_PER_GROUP) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], ids_per_group: int = IDS_PER_GROUP,
+              derived: dict[str, Column] | None = None) -> DataFrame:
     """Adds ``next_<column>``: the values of the following row by ``doc_id``, then text.
 
     The last row is followed by the first. Rows are grouped by ranges of ids, so
     no task orders the whole table; the first row of each group also travels to
-    the group before it. Null ids come first.
+    the group before it. Null ids come first. ``derived`` columns are added too; they
+    are computed after the first rows have been found, once for each row.
     """
+    derived = derived or {}
     group = F.coalesce(F.floor(F.col("doc_id") / ids_per_group), F.lit(-(1 << 62)))
     grouped = docs.withColumn("_group", group)
     # One short row per group of ids, so a single window over them stays small.
@@ -144,9 +187,9 @@ def with_next(docs: DataFrame, columns: list[str], ids_per_group: int = IDS_PER_
     guests = heads.select(
         F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"),
         *[F.col("_head")[c].alias(c) for c in columns], "_group", F.lit(True).alias("_guest"))
-    rows = grouped.select("doc_id", *columns, "_group", F.lit(False).alias("_guest")).unionByName(guests)
+    rows = grouped.select("doc_id", *columns, "_group", F.lit(False).alias("_guest")).unionByName(guests).withColumns(derived)
     following = Window.partitionBy("_group").orderBy("_guest", "doc_id", "text")
-    return (rows.select("*", *[F.lead(c).over(following).alias(f"next_{c}") for c in columns])
+    return (rows.select("*", *[F.lead(c).over(following).alias(f"next_{c}") for c in [*columns, *derived]])
             .where(~F.col("_guest")).drop("_guest", "_group"))
 
 
@@ -158,7 +201,7 @@ def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
     document.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next(docs.withColumn("winners", fingerprint(F.col("text"))), ["text", "winners"])
+    paired = with_next(docs, ["text"], derived={"winners": fingerprint(F.col("text"))})
     cut = F.floor(F.length("text") / 4).cast("int")
     edited = paired.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), "winners", "next_winners",

@@ -68,3 +68,16 @@ def test_texts_without_words(spark):
         fp.as_string(fp.fingerprint(F.col("text"))).alias("f"),
         fp.likeness(fp.fingerprint(F.col("text")), F.lit(None).cast("array<int>")).alias("s")).collect()
     assert all(r.f == "" and r.s == 1.0 for r in rows)
+
+
+def test_stopping_early_changes_no_winner(spark, monkeypatch):
+    texts = [prose(seed, 10 + 20 * seed) for seed in range(40)] + ["alone", "a b a b a b", "same " * 500]
+    docs = documents(spark, texts)
+
+    def found() -> list[tuple]:
+        return sorted((r.doc_id, r.f) for r in docs.select("doc_id", fp.fingerprint(F.col("text")).alias("f")).collect())
+
+    early = found()
+    monkeypatch.setattr(fp, "HORIZONS", fp.HORIZONS[-1:])
+    assert found() == early
+    assert all(len(winners) == fp.POSITIONS for _, winners in early)
