@@ -35,7 +35,7 @@ from peakwatch.sinks.writers import replace_partitions
 from peakwatch.sources import snapshots as S
 from peakwatch.sources.tables import SNAPSHOTS_SCHEMA
 from peakwatch.streaming import common as C
-from peakwatch.streaming.snapshots import REJECTS_SCHEMA, keep_new_deliveries
+from peakwatch.streaming.snapshots import REJECTS_SCHEMA, keep_new
 
 # How far behind the newest poll a delivery may be before it is late.
 DEFAULT_DELAY = dt.timedelta(minutes=10)
@@ -173,7 +173,8 @@ class AlertStream:
         # the batch's time span, not by its data.
         marks = spark.createDataFrame(marks.collect(), "_hour timestamp_ntz, _m timestamp_ntz")
 
-        fresh = keep_new_deliveries(batch, self.path("deliveries"), batch_id)
+        # Stored once summarised: everything below reads a few short columns.
+        fresh = keep_new(P.delivered_polls(batch, self.cap), self.path("deliveries"), batch_id)
         fresh = fresh.withColumn("_hour", clock_hour("received_at")).join(F.broadcast(marks), on="_hour", how="left")
         behind = F.expr("timestampdiff(SECOND, polled_at, _m)")
         is_late = F.coalesce(F.col("polled_at") < F.col("_m") - F.expr(f"INTERVAL {delay_s} SECONDS"), F.lit(False))
@@ -181,9 +182,9 @@ class AlertStream:
                                            behind.cast("bigint").alias("behind"))
         C.replace_batch(late, self.path("late"), batch_id)
 
-        checked = S.with_payload_checks(fresh.where(~is_late))
-        C.replace_batch(S.rejects_of(checked), self.path("rejects"), batch_id)
-        polls = P.with_list_summary(checked, "servers", self.cap).where(F.col("reason").isNull())
+        arrived = fresh.where(~is_late)
+        C.replace_batch(S.rejects_of(arrived), self.path("rejects"), batch_id)
+        polls = arrived.where(F.col("reason").isNull())
         configured = A.configured_polls(polls.select(*P.POLL_COLUMNS, "_hour"), self.feeds)
         quota = self.quota.read(spark, before=batch_id)
         quota = spark.createDataFrame([], QUOTA_SCHEMA) if quota is None else quota

@@ -62,11 +62,6 @@ def keep_new(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     return C.read_folders(spark, path, schema, [f"{day}/{C.BATCH}={batch_id}" for day in days]).drop(C.BATCH)
 
 
-def keep_new_deliveries(batch: DataFrame, deliveries_path: str, batch_id: int) -> DataFrame:
-    """This batch's first deliveries, payloads included (see :func:`keep_new`)."""
-    return keep_new(batch.select(*S.DELIVERY_COLUMNS), deliveries_path, batch_id)
-
-
 def new_polls(batch: DataFrame, path: str, batch_id: int, cap: int | None = P.DEFAULT_CAP) -> DataFrame:
     """Valid polls that arrive with this batch. Their payloads are not stored (see :func:`keep_new`)."""
     kept = keep_new(P.summarize_deliveries(batch, cap), path, batch_id)
@@ -85,8 +80,8 @@ class SnapshotStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = keep_new_deliveries(batch, self.path("deliveries"), batch_id)
-        checked = S.with_payload_checks(fresh)
+        # Stored once decoded, so that the three tables below share the work.
+        checked = keep_new(S.decoded_deliveries(batch), self.path("deliveries"), batch_id)
         observations = S.explode_servers(checked).withColumn("day", F.to_date("polled_at"))
         C.write_batch(observations, self.path("observations"), batch_id, ["day"])
         rejects = S.rejects_of(checked).withColumn("day", F.to_date("polled_at"))

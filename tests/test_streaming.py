@@ -132,3 +132,15 @@ def test_stream_outputs_partition_the_arrivals(spark, data_dir):
     feeds = tables.feeds(spark, tables_dir)
     over = ledger.join(feeds, ["appid", "map"]).where(F.col("sent") > F.col("daily_limit"))
     assert over.count() == 0
+
+
+def test_streams_decode_each_payload_once(spark):
+    rows = [(1, 440, "demo", ts("2024-01-01 08:00:00"), ts("2024-01-01 08:00:03"), payload(("A", 5))),
+            (2, 440, "demo", ts("2024-01-01 08:05:00"), ts("2024-01-01 08:05:03"), "{broken")]
+    for job in (AlertStream(tempfile.mkdtemp(prefix="alert-once-"), feeds_df(spark)),
+                SnapshotStream(tempfile.mkdtemp(prefix="landing-once-"))):
+        job.process(snapshots_df(spark, rows), 0)
+        # All outputs come from this table, which holds no text that would have to be decoded again.
+        stored = spark.read.parquet(job.path("deliveries")).select("snapshot_id", "reason", "payload").collect()
+        assert sorted(map(tuple, stored)) == [(1, None, None), (2, "not_json", "{broken")]
+        assert [(r.snapshot_id, r.raw) for r in job.rejects(spark).collect()] == [(2, "{broken")]
