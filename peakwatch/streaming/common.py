@@ -23,6 +23,10 @@ from peakwatch.sinks.writers import replace_partitions
 
 BATCH = "batch_id"
 
+# Rows in a landed file. Responses compress so well that one large file holds minutes of decoding,
+# and the rows of one file are read by few tasks.
+ROWS_PER_FILE = 25_000
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder has been written (local or Hadoop paths)."""
@@ -86,7 +90,7 @@ def land(df: DataFrame, landing: str, name: str) -> None:
     """Add the files of ``df``'s partitions to a landing folder, written aside and then renamed
     in, so the stream never sees a half-written file."""
     staging = f"{landing}/../_staging_{name}"
-    df.write.mode("error").parquet(staging)
+    df.write.mode("error").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(staging)
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

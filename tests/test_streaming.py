@@ -144,3 +144,11 @@ def test_streams_decode_each_payload_once(spark):
         stored = spark.read.parquet(job.path("deliveries")).select("snapshot_id", "reason", "payload").collect()
         assert sorted(map(tuple, stored)) == [(1, None, None), (2, "not_json", "{broken")]
         assert [(r.snapshot_id, r.raw) for r in job.rejects(spark).collect()] == [(2, "{broken")]
+
+
+def test_landed_files_are_small_enough_to_share_out(spark, monkeypatch):
+    monkeypatch.setattr(C, "ROWS_PER_FILE", 10)
+    landing = f"{tempfile.mkdtemp(prefix='land-')}/landing"
+    C.land(spark.range(95).coalesce(1), landing, "all")
+    landed = spark.read.parquet(landing)
+    assert landed.count() == 95 and len(landed.inputFiles()) == 10
