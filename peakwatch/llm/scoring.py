@@ -2,21 +2,23 @@
 
 Several predictors each look up how often a bit was 0 or 1 in a hashed context: the last
 two or four bytes, the word so far, and the word so far with the word before it. A
-logistic mixer combines them with weights that depend on the place in the byte; while
-it learns, it corrects counts and weights after every few thousand bytes. The sum over
-all bits is the text's log probability, and gives its bits per byte.
+logistic mixer combines them with weights that depend on the place in the byte. The sum
+over all bits is the text's log probability, and gives its bits per byte.
 
-The model learns from a bounded sample of the training documents in one task, in the
-order of their ids, so scores do not depend on how the table is split.
+The model learns from all training documents. Tasks count the bits of their own texts, and
+the counts are added up. A second pass fits the weights; there each bit is predicted from
+the counts of all others, as if its text were new. All sums are of whole numbers, so scores
+do not depend on how the table is split.
 
-The plain word-frequency score beside it counts the words of all training documents.
+The plain word-frequency score beside it counts the words of the same documents.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -28,15 +30,18 @@ from peakwatch.llm import grams
 from peakwatch.llm.tables import read_table
 from peakwatch.session import checkpoint_root
 
-# Bytes of training text that the predictors learn from, drawn evenly by document.
-LEARN_BYTES = 5_000_000
 # Counters of each predictor: a fixed size, whatever the size of the corpus.
 SLOT_BITS, PREDICTORS = 21, 4
-# Bytes after which counts and weights are corrected, and bytes that are scored at once.
-STEP_BYTES, SCORED_BYTES = 1 << 15, 1 << 16
+# Tables of counts made for each core, however long the texts are.
+TABLES_PER_CORE = 3
+# Bytes that are looked at together.
+SCORED_BYTES = 1 << 16
 # Bytes of a long text that a later part of it sees as context.
 CONTEXT_BYTES = 256
-LEARNING_RATE = 2.0
+# Last bytes of a word that count as the word so far.
+WORD_BYTES = 32
+# Weight of every predictor before the mixer learns.
+FIRST_WEIGHT = 0.4
 # Added to each count, so that no bit is impossible.
 UNSEEN = 0.15
 # Mean number of distinct words, counted once per document, in a bucket.
@@ -48,7 +53,16 @@ _SUMS = np.dtype([("doc_id", "<i8"), ("tokens", "<i8"), ("known", "<i8"), ("log_
 # Stands between texts: the first byte is the end that is scored, the others hide the text before.
 _END = bytes(6)
 # Log ratios are kept as whole multiples of 1 / _RATIO_STEPS, so that the tables stay in the processor's cache.
-_RATIO_STEPS = np.float32(16)
+_RATIO_STEPS = 16
+# Weighted log ratios of four bits travel in one number, as multiples of 1 / _SUM_STEPS above _ZERO. Those of
+# all predictors can be added without a carry from one bit to the next.
+_SUM_STEPS, _ZERO = 512, 8192
+# What a bit costs by the sum of its log ratios. No bit is certain.
+_COSTS = np.log2(1 + np.exp(-np.clip((np.arange(1 << 16) - PREDICTORS * _ZERO) / _SUM_STEPS, -12, 12))).astype(np.float32)
+# Counters of a context for the 16 values of half a byte.
+_LINE = 16
+# Parts in which tables of counts are added up.
+_SLICE_BITS = 17
 _BLANK = np.isin(np.arange(256), [0, 9, 10, 11, 12, 13, 32])
 _ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -73,7 +87,8 @@ def contexts(data: np.ndarray) -> list[np.ndarray]:
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * _powers(base, len(data)))])
     begin = np.maximum.accumulate(np.where(_BLANK[data], np.arange(1, len(data) + 1), 0))
     begin = np.concatenate([[0], begin[:-1]])
-    word = (sums[:-1] - sums[begin]) * _powers(inverse, len(data) + 1)[begin]
+    since = np.maximum(begin, np.arange(len(data)) - WORD_BYTES)
+    word = (sums[:-1] - sums[since]) * _powers(inverse, len(data) + 1)[since]
     before = np.where(begin > 0, word[begin - 1], np.uint64(0))
     mixed = []
     for number, context in enumerate((two, four, word, word * np.uint64(31) + (before ^ before >> np.uint64(29)) * _ODD)):
@@ -82,109 +97,189 @@ def contexts(data: np.ndarray) -> list[np.ndarray]:
     return mixed
 
 
+def slots(data: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each half of a byte and predictor, the counters of the values that ``data`` has there."""
+    bases = contexts(data)
+    for half in (0, 1):
+        high = data >> np.uint8(4)
+        salt = (high + np.uint8(17) if half else np.uint8(1)) * _ODD
+        value = (data & np.uint8(15) if half else high) + np.uint64(half << (SLOT_BITS - 1))
+        for number, base in enumerate(bases):
+            line = (base ^ salt) * _MIX >> np.uint64(69 - SLOT_BITS) << np.uint64(4)
+            yield half, number, (line | value).view(np.int64)
+
+
+def log_ratios(counts: np.ndarray) -> np.ndarray:
+    """Log ratios of ones to zeros before each bit of half a byte, from the counts of its values.
+
+    The first row holds them for all, the others without one zero and without one one.
+    """
+    by_value = counts.reshape(-1, _LINE)
+    found = np.zeros((3, *by_value.shape), np.int8)
+    for bit in range(4):
+        pairs = by_value.reshape(len(by_value), 1 << bit, 2, -1).sum(axis=3)
+        zeros, ones = pairs[:, :, 0] + UNSEEN, pairs[:, :, 1] + UNSEEN
+        for row, (less_zeros, less_ones) in enumerate(((0, 0), (1, 0), (0, 1))):
+            ratio = np.log(np.maximum(ones - less_ones, UNSEEN) / np.maximum(zeros - less_zeros, UNSEEN))
+            found[row, :, 1 << bit:2 << bit] = np.clip(np.rint(ratio * _RATIO_STEPS), -127, 127)
+    return found.reshape(3, -1)
+
+
+def by_value(if_zero: np.ndarray, if_one: np.ndarray) -> np.ndarray:
+    """What stands before each of the four bits of half a byte, together for each of its values."""
+    if_zero, if_one = (t.reshape(PREDICTORS, -1, _LINE) for t in (if_zero, if_one))
+    found = np.empty((*if_zero.shape, 4), if_zero.dtype)
+    for value in range(_LINE):
+        for bit in range(4):
+            known = if_one if value >> 3 - bit & 1 else if_zero
+            found[:, :, value, bit] = known[:, :, 1 << bit | value >> 4 - bit]
+    return found.view(f"<u{4 * found.itemsize}").reshape(PREDICTORS, -1)
+
+
+def pieces(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, list[tuple[int, int, int]]]]:
+    """Texts together, long ones in parts, with the number of each text and the places that it has.
+
+    The byte after a text is its end. Bytes outside of all places are only context.
+    """
+    held, places = bytearray(_END), []
+    for i, text in enumerate(texts):
+        for start in range(0, len(text) + 1, SCORED_BYTES):
+            first = max(0, start - CONTEXT_BYTES)
+            part = text[first:start + SCORED_BYTES]
+            is_last = start + SCORED_BYTES > len(text)
+            places.append((i, len(held) + start - first, len(held) + len(part) + is_last))
+            held += part + _END
+            if len(held) >= SCORED_BYTES:
+                yield np.frombuffer(bytes(held), np.uint8), places
+                held, places = bytearray(_END), []
+    if places:
+        yield np.frombuffer(bytes(held), np.uint8), places
+
+
+def _context_only(data: np.ndarray, places: list[tuple[int, int, int]]) -> np.ndarray:
+    others = np.ones(len(data), bool)
+    for _, begin, end in places:
+        others[begin:end] = False
+    return np.flatnonzero(others)
+
+
+def count_values(texts: Iterable[bytes]) -> np.ndarray:
+    """How often each value of half a byte stands in each context, by predictor and slot."""
+    counts = np.zeros((PREDICTORS, 1 << SLOT_BITS), np.int64)
+    for data, places in pieces(texts):
+        others = _context_only(data, places)
+        for _, number, slot in slots(data):
+            np.add.at(counts[number], slot, np.int64(1))
+            np.subtract.at(counts[number], slot[others], np.int64(1))
+    return counts
+
+
 class TextModel:
     """Log ratios of ones to zeros by predictor and slot, and the weights that mix them."""
 
     def __init__(self) -> None:
-        self.counts: np.ndarray | None = None  # of zeros and ones, while it learns
-        self.weights = np.full((8, PREDICTORS), 0.4, np.float32)
-        self.ratios = np.zeros((PREDICTORS, 1 << SLOT_BITS), np.int8)
-
-    def bits(self, data: np.ndarray, learn: bool = False) -> np.ndarray:
+        self.weights = np.full((8, PREDICTORS), FIRST_WEIGHT)
+        # Of all texts, and without the zero or the one that is predicted.
+        self.ratios, self.without_zero, self.without_one = np.zeros((3, PREDICTORS, 1 << SLOT_BITS), np.int8)
+
+    @cached_property
+    def weighted(self) -> np.ndarray:
+        """Weighted log ratios for the bits of each value."""
+        places = np.array([0, 0, 1, 1, *4 * [2], *8 * [3]])
+        weights = np.stack([self.weights[places], self.weights[4 + places]]).transpose(2, 0, 1)[:, :, None]
+        ratios = self.ratios.reshape(PREDICTORS, 2, -1, _LINE) * (weights * (_SUM_STEPS / _RATIO_STEPS)).astype(np.float32)
+        ratios = np.clip(np.rint(ratios), 1 - _ZERO, _ZERO - 1).astype(np.int16)
+        return by_value((_ZERO - ratios).view(np.uint16), (_ZERO + ratios).view(np.uint16))
+
+    @cached_property
+    def others(self) -> np.ndarray:
+        """Log ratios in favour of the bits of each value, from the counts of all other bits."""
+        return by_value(-self.without_zero, self.without_one)
+
+    def bits(self, data: np.ndarray) -> np.ndarray:
         """The bits that each byte of ``data`` costs after those before it."""
-        bases = contexts(data)
-        cost = np.zeros(len(data), np.float32)
-        for half in (0, 1):
-            # The bits of half a byte have their counters side by side.
-            known = (data >> np.uint8(4) if half else np.zeros(len(data), np.uint8)) + np.uint8(1 + 16 * half)
-            salt = known * _ODD
-            lines = [((base ^ salt) * _MIX >> np.uint64(68 - SLOT_BITS) << np.uint64(4)).view(np.int64) for base in bases]
-            node, product = np.ones(len(data), np.int64), np.ones(len(data), np.float32)
-            for place in range(4 * half, 4 * half + 4):
-                bit = data >> np.uint8(7 - place) & np.uint8(1)
-                slots = [line + node for line in lines]
-                sign = 2 * bit.view(np.int8) - np.int8(1)
-                found = [self.ratios[i].take(slot, mode="clip") for i, slot in enumerate(slots)]
-                weights = self.weights[place] / _RATIO_STEPS
-                against = found[0] * -weights[0]
-                for ratio, weight in zip(found[1:], weights[1:], strict=True):
-                    against -= ratio * weight
-                against *= sign
-                np.clip(against, -12, 12, out=against)
-                wrong = np.exp(against, out=against)
-                product *= 1 + wrong  # four of these stay within the range of their type
-                if learn:
-                    # The share of probability that went to the other bit value.
-                    error = sign * (wrong / (1 + wrong))
-                    self.weights[place] += LEARNING_RATE * np.array([error @ ratio for ratio in found]) / (len(data) * _RATIO_STEPS)
-                    for i, slot in enumerate(slots):
-                        np.add.at(self.counts[i].reshape(-1), 2 * slot + bit, np.float32(1))
-                        both = self.counts[i][slot]
-                        self.ratios[i][slot] = np.clip(np.rint(np.log(both[:, 1] / both[:, 0]) * _RATIO_STEPS), -127, 127)
-                node += node + bit
-            cost += np.log2(product)
-        return cost
-
-    def learn(self, texts: Iterator[bytes]) -> None:
-        """Learns from about the first ``LEARN_BYTES`` of the texts together."""
-        self.counts = np.full((PREDICTORS, 1 << SLOT_BITS, 2), UNSEEN, np.float32)
-        waiting, learned = _END, 0
-        for text in texts:
-            waiting += text + _END
-            while len(waiting) >= STEP_BYTES:
-                self.bits(np.frombuffer(waiting[:STEP_BYTES], np.uint8), learn=True)
-                waiting, learned = waiting[STEP_BYTES:], learned + STEP_BYTES
-                if learned >= LEARN_BYTES:
-                    return
-        self.bits(np.frombuffer(waiting, np.uint8), learn=True)
+        sums = np.zeros((2, len(data)), np.uint64)
+        for half, number, slot in slots(data):
+            sums[half] += self.weighted[number].take(slot, mode="clip")
+        cost = _COSTS.take(sums.view(np.uint16).reshape(2, -1, 4), mode="clip")
+        halves = cost[0] + cost[1]
+        return halves[:, 0] + halves[:, 1] + halves[:, 2] + halves[:, 3]
+
+    def slopes(self, texts: Iterable[bytes]) -> np.ndarray:
+        """For each place in a byte, how the cost of the texts falls with the weights and, below, how fast that ends at most.
+
+        The second part belongs to the parabola that touches the cost at the first weights and is nowhere below it.
+        """
+        sums = (np.arange(-128 * PREDICTORS, 128 * PREDICTORS + 1) + 1e-6) * (FIRST_WEIGHT / _RATIO_STEPS)
+        tables = [np.rint(4096 * t) for t in (1 / (1 + np.exp(sums)), np.tanh(sums / 2) / (2 * sums))]
+        found = np.zeros((8, 1 + PREDICTORS, PREDICTORS))
+        for data, places in pieces(texts):
+            ratios = np.empty((2, PREDICTORS, len(data)), np.uint32)
+            for half, number, slot in slots(data):
+                self.others[number].take(slot, out=ratios[half, number], mode="clip")
+            ratios[:, :, _context_only(data, places)] = 0
+            each = ratios.view(np.int8).reshape(2, PREDICTORS, -1, 4)
+            for place in range(8):
+                own = each[place // 4, :, :, place % 4].astype(np.float64)
+                at = (own.sum(axis=0) + 128 * PREDICTORS).astype(np.int64)
+                found[place, 0] += own @ tables[0].take(at, mode="clip")
+                found[place, 1:] += (own * tables[1].take(at, mode="clip")) @ own.T
+        return found
+
+    def set_ratios(self, tables: np.ndarray) -> None:
+        self.ratios, self.without_zero, self.without_one = tables.reshape(3, PREDICTORS, -1)
+
+    def set_weights(self, slopes: np.ndarray) -> None:
+        """Takes the weights at which the parabola is least: no others are as sure to cost less than the first ones."""
+        # A few bits' worth of trust in the first weights decides where there are no texts.
+        bends = slopes[:, 1:] / _RATIO_STEPS + 4096 * _RATIO_STEPS * np.eye(PREDICTORS)
+        self.weights = FIRST_WEIGHT + np.linalg.solve(bends, slopes[:, 0, :, None])[:, :, 0]
+
+    def learn(self, texts: Iterable[bytes]) -> None:
+        texts = list(texts)
+        self.set_ratios(log_ratios(count_values(texts)))
+        self.set_weights(self.slopes(texts))
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """The bits that each text and its end cost. Long texts are scored part by part."""
         totals = np.zeros(len(texts))
-        parts: list[tuple[int, int, int, bytes]] = []
-        held = 0
-        for i, text in enumerate(texts):
-            for start in range(0, len(text) + 1, SCORED_BYTES):
-                first = max(0, start - CONTEXT_BYTES)
-                part = text[first:start + SCORED_BYTES]
-                is_last = start + SCORED_BYTES > len(text)
-                parts.append((i, start - first, len(part) + is_last, part))
-                held += len(part)
-                if held >= SCORED_BYTES:
-                    self._add(parts, totals)
-                    parts, held = [], 0
-        self._add(parts, totals)
+        for data, places in pieces(texts):
+            cost = np.cumsum(self.bits(data), dtype=np.float64)
+            for i, begin, end in places:
+                totals[i] += cost[end - 1] - cost[begin - 1]
         return totals
 
-    def _add(self, parts: list[tuple[int, int, int, bytes]], totals: np.ndarray) -> None:
-        """Adds the cost of parts of texts, each from some byte to another; what follows a part is the end of a text."""
-        if not parts:
-            return
-        data = _END + b"".join(part + _END for *_, part in parts)
-        cost = np.cumsum(self.bits(np.frombuffer(data, np.uint8)), dtype=np.float64)
-        begin = len(_END)
-        for i, start, end, part in parts:
-            totals[i] += cost[begin + end - 1] - cost[begin + start - 1]
-            begin += len(part) + len(_END)
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    for batch in batches:
+        for text in batch.column(0):
+            yield (text.as_py() or "").encode("utf-8", "surrogatepass").translate(grams.LOWER)
 
 
 def learn_texts(rows: DataFrame) -> TextModel:
-    """A model of the column ``text`` of ``rows``, which have a ``doc_id``."""
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < min(1.0, 1.2 * LEARN_BYTES / max(size, 1)) * (1 << 20)
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = TextModel()
-        model.learn((t.as_py() or "").encode("utf-8", "surrogatepass").translate(grams.LOWER)
-                    for batch in batches for t in batch.column(0))
-        yield pa.RecordBatch.from_arrays([pa.array([model.ratios.tobytes()]), pa.array([model.weights.tobytes()])],
-                                         names=["ratios", "weights"])
-
-    sample = rows.where(drawn).repartition(1).sortWithinPartitions("doc_id", "text").select("text")
+    """A model of the column ``text`` of all ``rows``."""
+    context = rows.sparkSession.sparkContext
+    texts = rows.select("text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, part in enumerate(count_values(_texts(batches)).reshape(-1, 1 << _SLICE_BITS)):
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([part.tobytes()])], names=["part", "counts"])
+
+    # Tables are as large as the model, so there are only as many as keep all cores busy.
+    counted = texts.coalesce(TABLES_PER_CORE * context.defaultParallelism).mapInArrow(count, "part long, counts binary").rdd
+    ratios = dict(counted.map(lambda row: (row.part, np.frombuffer(row.counts, np.int64))).reduceByKey(np.add)
+                  .mapValues(lambda counts: log_ratios(counts).tobytes()).collect())
     model = TextModel()
-    for row in sample.mapInArrow(learn, "ratios binary, weights binary").collect():
-        model.ratios = np.frombuffer(row.ratios, np.int8).reshape(model.ratios.shape)
-        model.weights = np.frombuffer(row.weights, np.float32).reshape(model.weights.shape)
+    if not ratios:
+        return model
+    model.set_ratios(np.concatenate([np.frombuffer(ratios[n], np.int8).reshape(3, -1) for n in sorted(ratios)], axis=1))
+    shared = context.broadcast(model)
+
+    def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([shared.value.slopes(_texts(batches)).tobytes()])], names=["slopes"])
+
+    parts = texts.mapInArrow(slopes, "slopes binary").collect()
+    model.set_weights(sum(np.frombuffer(row.slopes).reshape(8, 1 + PREDICTORS, PREDICTORS) for row in parts))
     return model
 
 

@@ -91,3 +91,16 @@ def test_texts_cost_the_same_alone_together_and_in_parts(model, monkeypatch):
 
 def test_empty_table(spark):
     assert scoring.score_texts(documents(spark, [])).count() == 0
+
+
+def test_model_learns_from_the_last_training_document_too(spark):
+    texts = [made_up_text(n) * 12 for n in range(900)]
+    training, held = ([i for i in range(900) if (zlib.crc32(str(i).encode()) % 7 == 2) == h] for h in (False, True))
+    # Made-up words that no other text holds.
+    texts[held[0]] = " ".join(f"qx{n}zv{n * n}jk" for n in range(60))
+    costs = []
+    for last in (texts[training[-1]], texts[held[0]]):
+        texts[training[-1]] = last
+        scores = scoring.score_texts(documents(spark, texts)).where(f"doc_id = {held[0]}")
+        costs.append(scores.first().bits_per_byte)
+    assert costs[1] < 0.7 * costs[0]
