@@ -62,7 +62,9 @@ _COSTS = np.log2(1 + np.exp(-np.clip((np.arange(1 << 16) - PREDICTORS * _ZERO) /
 # Counters of a context for the 16 values of half a byte.
 _LINE = 16
 # Parts in which tables of counts are added up.
-_SLICE_BITS = 17
+_SLICE_BITS = 14
+# Mean number of words of a bucket that are counted together.
+_SHARE = 1 << 18
 _BLANK = np.isin(np.arange(256), [0, 9, 10, 11, 12, 13, 32])
 _ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -265,10 +267,17 @@ def learn_texts(rows: DataFrame) -> TextModel:
         for number, part in enumerate(count_values(_texts(batches)).reshape(-1, 1 << _SLICE_BITS)):
             yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([part.tobytes()])], names=["part", "counts"])
 
+    def add_up(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << _SLICE_BITS, np.int64)
+        for batch in tables:
+            for counts in batch.column("counts"):
+                total += np.frombuffer(counts.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("part")[:1], pa.array([log_ratios(total).tobytes()])], names=["part", "ratios"])
+
     # Tables are as large as the model, so there are only as many as keep all cores busy.
-    counted = texts.coalesce(TABLES_PER_CORE * context.defaultParallelism).mapInArrow(count, "part long, counts binary").rdd
-    ratios = dict(counted.map(lambda row: (row.part, np.frombuffer(row.counts, np.int64))).reduceByKey(np.add)
-                  .mapValues(lambda counts: log_ratios(counts).tobytes()).collect())
+    counted = texts.coalesce(TABLES_PER_CORE * context.defaultParallelism).mapInArrow(count, "part long, counts binary")
+    ratios = {row.part: row.ratios for row in counted.groupBy("part").applyInArrow(add_up, "part long, ratios binary").collect()}
     model = TextModel()
     if not ratios:
         return model
@@ -312,6 +321,34 @@ def word_counts(text: str) -> tuple[np.ndarray, np.ndarray, None]:
             np.fromiter(counts.values(), np.int64, len(counts)), None)
 
 
+def bucket_sums(dealt: pd.DataFrame) -> np.ndarray:
+    """What the words of a bucket add to the sums of each of its documents.
+
+    Words are counted share by share, so that memory holds little more than the bucket itself.
+    """
+    hashes, owners, times = grams.opened(dealt)
+    ids = np.unique(owners)
+    docs = np.empty(len(owners), np.int32)
+    for begin in range(0, len(owners), _SHARE):
+        docs[begin:begin + _SHARE] = np.searchsorted(ids, owners[begin:begin + _SHARE])
+    del owners
+    training = np.array([zlib.crc32(str(i).encode()) % FOLDS != HELD_OUT for i in ids.tolist()])
+    sums = np.zeros(len(ids), _SUMS)
+    sums["doc_id"] = ids
+    shares = 1 + len(hashes) // _SHARE
+    share_of = (hashes % np.uint64(shares)).astype(np.int32)
+    for share in range(shares):
+        own = np.flatnonzero(share_of == share)
+        _, word = np.unique(hashes[own], return_inverse=True)
+        doc, often = docs[own], times[own]
+        count = np.bincount(word, often * training[doc])
+        sums["tokens"] += np.bincount(doc, often, len(ids)).astype(np.int64)
+        sums["known"] += np.bincount(doc, often * (count[word] > 0), len(ids)).astype(np.int64)
+        sums["log_counts"] += np.bincount(doc, often * np.log10(count + 1)[word], len(ids))
+        sums["types"][0] += (count > 0).sum()
+    return sums
+
+
 def word_sums(rows: DataFrame) -> DataFrame:
     """Of each document with a word: ``tokens``, ``known`` ones and the sum of ``log_counts`` over them.
 
@@ -320,16 +357,8 @@ def word_sums(rows: DataFrame) -> DataFrame:
     buckets = grams.bucket_count(rows, "text", WORDS_PER_BUCKET)
 
     def count_bucket(dealt: pd.DataFrame) -> pd.DataFrame:
-        hashes, owners, times = grams.opened(dealt)
-        _, word = np.unique(hashes, return_inverse=True)
-        ids, doc = np.unique(owners, return_inverse=True)
-        training = np.array([zlib.crc32(str(i).encode()) % FOLDS != HELD_OUT for i in ids.tolist()])
-        count = np.bincount(word, times * training[doc])
-        sums = np.zeros(len(ids), _SUMS)
-        sums["doc_id"], sums["tokens"] = ids, np.bincount(doc, times)
-        sums["known"] = np.bincount(doc, times * (count[word] > 0))
-        sums["log_counts"] = np.bincount(doc, times * np.log10(count + 1)[word])
-        sums["types"][0] = (count > 0).sum()
+        sums = bucket_sums(dealt)
+        ids = sums["doc_id"]
         # What a bucket knows of many documents travels together, to the group of each document.
         home = grams.home_of(ids, buckets)
         order = np.argsort(home, kind="stable")

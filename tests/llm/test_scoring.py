@@ -1,14 +1,16 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from tests.llm.texts import documents, odd_texts
 
-from peakwatch.llm import scoring
+from peakwatch.llm import grams, scoring
 
 LOWER = {65 + i: 97 + i for i in range(26)}
 
@@ -104,3 +106,22 @@ def test_model_learns_from_the_last_training_document_too(spark):
         scores = scoring.score_texts(documents(spark, texts)).where(f"doc_id = {held[0]}")
         costs.append(scores.first().bits_per_byte)
     assert costs[1] < 0.7 * costs[0]
+
+
+def test_counting_a_bucket_takes_little_more_memory_than_its_words():
+    words, rng = 2_000_000, np.random.default_rng(1)
+    hashes = rng.integers(0, 1 << 19, words).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    owners = np.sort(rng.integers(0, 9_000, words))
+    dealt = pd.DataFrame(grams.messages(np.zeros(words, np.int64), hashes, owners, np.ones(words, np.int64)),
+                         columns=["bucket", "grams", "owners", "extra"])
+    tracemalloc.start()
+    sums = scoring.bucket_sums(dealt)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 45 * words
+    training = np.array([zlib.crc32(str(i).encode()) % 7 != 2 for i in range(9_000)])
+    count = Counter(hashes[training[owners]].tolist())
+    assert sums["tokens"].tolist() == np.bincount(owners).tolist()
+    assert sums["types"].sum() == len(count)
+    assert sums["known"].sum() == sum(h in count for h in hashes.tolist())
+    assert sums["log_counts"].sum() == pytest.approx(sum(math.log10(count[h] + 1) for h in hashes.tolist()))
