@@ -87,7 +87,7 @@ class SnapshotStream:
         rejects = S.rejects_of(checked).withColumn("day", F.to_date("polled_at"))
         C.write_batch(rejects, self.path("rejects"), batch_id, ["day"])
         polls = P.with_list_summary(checked, "servers", self.cap).where(F.col("reason").isNull())
-        C.write_batch(polls.select(*P.POLL_COLUMNS), self.path("polls"), batch_id)
+        C.replace_batch(polls.select(*P.POLL_COLUMNS), self.path("polls"), batch_id)
 
     def start(self, spark: SparkSession, landing: str):
         stream = C.file_stream(spark, landing, SNAPSHOTS_SCHEMA)
