@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,6 +109,10 @@ def _ts(value: dt.datetime | None) -> F.Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def _latest(*times: dt.datetime | None) -> dt.datetime | None:
+    return max((t for t in times if t is not None), default=None)
+
+
 class AlertStream:
     """Checkpointed streaming alert job writing into ``out_dir``."""
 
@@ -137,29 +141,22 @@ class AlertStream:
         last_hour = p["last_hour"] if p else None
         max_closed = p["max_closed"] if p else None
         max_last = p["max_last"] if p else None
-        per_hour = (batch.select(clock_hour("received_at").alias("_hour"), "polled_at")
-                         .groupBy("_hour").agg(F.max("polled_at").alias("_hmax")))
-        # One row per landed hour of the batch: a few dozen per landed day.
-        w = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-        earlier = F.max("_hmax").over(w)
-        carried = _ts(max_closed)
-        if last_hour is not None:
-            carried = F.greatest(carried, F.when(_ts(last_hour) < F.col("_hour"), _ts(max_last)))
-        marks = per_hour.select("_hour", "_hmax", F.greatest(carried, earlier).alias("_m"))
-        summary = marks.agg(F.max("_hour").alias("h"), F.max("_hmax").alias("all"),
-                            F.max_by("_hmax", "_hour").alias("last")).collect()[0]
-        new_last = summary["h"]
-        before_last = marks.where(F.col("_hour") < _ts(new_last)).agg(F.max("_hmax").alias("m")).collect()[0]["m"]
-        candidates = [v for v in (max_closed, before_last) if v is not None]
-        if last_hour is not None and last_hour < new_last and max_last is not None:
-            candidates.append(max_last)
+        # One row per landed hour of the batch, so it is small and bounded by
+        # the batch's time span, not by its data.
+        hours = (batch.select(clock_hour("received_at").alias("_hour"), "polled_at")
+                      .groupBy("_hour").agg(F.max("polled_at").alias("_hmax")).collect())
+        marks, earlier = [], None
+        for hour, newest in sorted(hours):
+            before = max_last if last_hour is not None and last_hour < hour else None
+            closed = _latest(max_closed, before, earlier)
+            marks.append((hour, closed))
+            last, earlier = newest, _latest(earlier, newest)
         state = {
-            "last_hour": new_last,
-            "max_closed": max(candidates) if candidates else None,
-            "max_last": max(v for v in (summary["last"], max_last if last_hour == new_last else None)
-                            if v is not None),
+            "last_hour": hour,
+            "max_closed": closed,
+            "max_last": _latest(last, max_last if last_hour == hour else None),
         }
-        return marks.select("_hour", "_m"), state
+        return spark.createDataFrame(marks, "_hour timestamp_ntz, _m timestamp_ntz"), state
 
     # ------------------------------------------------------------ batch
 
@@ -169,10 +166,6 @@ class AlertStream:
             return
         delay_s = int(self.delay.total_seconds())
         marks, wm_state = self._hour_marks(batch, batch_id)
-        # One row per landed hour of the batch, so it is small and bounded by
-        # the batch's time span, not by its data.
-        marks = spark.createDataFrame(marks.collect(), "_hour timestamp_ntz, _m timestamp_ntz")
-
         # Stored once summarised: everything below reads a few short columns.
         fresh = keep_new(P.delivered_polls(batch, self.cap), self.path("deliveries"), batch_id)
         fresh = fresh.withColumn("_hour", clock_hour("received_at")).join(F.broadcast(marks), on="_hour", how="left")

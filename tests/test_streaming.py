@@ -152,3 +152,22 @@ def test_landed_files_are_small_enough_to_share_out(spark, monkeypatch):
     C.land(spark.range(95).coalesce(1), landing, "all")
     landed = spark.read.parquet(landing)
     assert landed.count() == 95 and len(landed.inputFiles()) == 10
+
+
+def test_hours_of_a_batch_are_read_once(spark):
+    rows = [(i, 440, "demo", ts(f"2024-01-01 0{i}:10:00"), ts(f"2024-01-01 0{i}:20:00"), payload()) for i in (2, 1, 4)]
+    batch = snapshots_df(spark, rows).persist()
+    batch.count()
+    spark.sparkContext.setJobGroup("hour-marks", "")
+    try:
+        marks, state = AlertStream(tempfile.mkdtemp(prefix="hour-marks-"), feeds_df(spark))._hour_marks(batch, 0)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("hour-marks")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        batch.unpersist()
+    assert len(jobs) <= 2  # the shuffle, and its result
+    assert sorted(tuple(r) for r in marks.collect()) == [
+        (ts("2024-01-01 01:00:00"), None), (ts("2024-01-01 02:00:00"), ts("2024-01-01 01:10:00")),
+        (ts("2024-01-01 04:00:00"), ts("2024-01-01 02:10:00"))]
+    assert state == {"last_hour": ts("2024-01-01 04:00:00"), "max_closed": ts("2024-01-01 02:10:00"),
+                     "max_last": ts("2024-01-01 04:10:00")}
