@@ -192,18 +192,22 @@ class AlertStream:
         C.replace_batch(A.alert_outbox(stored), self.path("outbox"), batch_id)
         rendered = R.log_render(stored).withColumn("log_name", R.log_name_of(F.col("map")))
         C.replace_batch(rendered.select("log_name", "polled_at", "seq", "line"), self.path("log_table"), batch_id)
-        self._write_logs(rendered, batch_id)
+        self._write_logs(stored, batch_id)
 
         self._update_state(spark, stored, quota, wm_state, batch_id)
 
-    def _write_logs(self, rendered: DataFrame, batch_id: int) -> None:
-        """Text logs, one folder per log, one sub-folder per batch."""
-        keys = ["log_name", "polled_at", "seq"]
-        n = int(rendered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        laid_out = (rendered.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-                            .select("log_name", F.lit(batch_id).cast("long").alias(C.BATCH), "line"))
-        (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("log_name", C.BATCH).text(self.path("logs")))
+    def _write_logs(self, decided: DataFrame, batch_id: int) -> None:
+        """Text logs, one folder per log, one sub-folder per batch.
+
+        Decisions are laid out in log order before their lines are rendered, over as many
+        tasks as their size asks for, so that a short log is one file.
+        """
+        laid_out = decided.repartitionByRange(R.log_name_of(F.col("map")), "polled_at")
+        lines = (R.log_render(laid_out).withColumn("log_name", R.log_name_of(F.col("map")))
+                  .sortWithinPartitions("log_name", "polled_at", "seq")
+                  .select("log_name", F.lit(batch_id).cast("long").alias(C.BATCH), "line"))
+        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("log_name", C.BATCH).text(self.path("logs")))
 
     def _update_state(self, spark: SparkSession, stored: DataFrame, quota: DataFrame,
                       wm_state: dict, batch_id: int) -> None:

@@ -171,3 +171,14 @@ def test_hours_of_a_batch_are_read_once(spark):
         (ts("2024-01-01 04:00:00"), ts("2024-01-01 02:10:00"))]
     assert state == {"last_hour": ts("2024-01-01 04:00:00"), "max_closed": ts("2024-01-01 02:10:00"),
                      "max_last": ts("2024-01-01 04:10:00")}
+
+
+def test_short_log_of_a_batch_is_one_ordered_file(spark):
+    rows = [(100 + i, 440, "demo", ts(t), ts(t) + dt.timedelta(seconds=3), payload(*s))
+            for i, (t, s, *_r) in enumerate(POLLS)]
+    job = AlertStream(tempfile.mkdtemp(prefix="alert-logs-"), feeds_df(spark))
+    job.process(snapshots_df(spark, rows), 0)
+    written = spark.read.text(job.path("logs"))
+    assert len(written.inputFiles()) == 1
+    assert [r["value"] for r in written.collect()] == \
+        [r["line"] for r in job.log_table(spark).orderBy("polled_at", "seq").collect()]
