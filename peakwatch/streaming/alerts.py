@@ -113,6 +113,19 @@ def _latest(*times: dt.datetime | None) -> dt.datetime | None:
     return max((t for t in times if t is not None), default=None)
 
 
+def _hours_and_days(batch: DataFrame) -> tuple[list[tuple], list[dt.date]]:
+    """Each landed hour with its newest poll, and the days of all polls, from one pass over the batch.
+
+    One row per hour and one per day are collected, so they are bounded by the batch's
+    time span, not by its data.
+    """
+    times = batch.select(clock_hour("received_at").alias("_hour"), F.to_date("polled_at").alias("_day"), "polled_at")
+    found = (times.groupingSets([["_hour"], ["_day"]], "_hour", "_day")
+                  .agg(F.max("polled_at").alias("newest")).collect())
+    return ([(r["_hour"], r["newest"]) for r in found if r["_hour"] is not None],
+            [r["_day"] for r in found if r["_day"] is not None])
+
+
 class AlertStream:
     """Checkpointed streaming alert job writing into ``out_dir``."""
 
@@ -130,21 +143,21 @@ class AlertStream:
 
     # ------------------------------------------------------------ watermark
 
-    def _hour_marks(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, dict]:
+    def _hour_marks(self, batch: DataFrame, batch_id: int,
+                    hours: list[tuple] | None = None) -> tuple[DataFrame, dict]:
         """Per landed hour, the greatest poll time of all earlier hours (M).
 
-        Also returns the watermark state to store after this batch.
+        Also returns the watermark state to store after this batch. ``hours`` holds each
+        landed hour with its newest poll, and is read from the batch if not given.
         """
         spark = batch.sparkSession
+        if hours is None:
+            hours, _ = _hours_and_days(batch)
         stored = self.watermark.read(spark, before=batch_id)
         p = None if stored is None else stored.first()
         last_hour = p["last_hour"] if p else None
         max_closed = p["max_closed"] if p else None
         max_last = p["max_last"] if p else None
-        # One row per landed hour of the batch, so it is small and bounded by
-        # the batch's time span, not by its data.
-        hours = (batch.select(clock_hour("received_at").alias("_hour"), "polled_at")
-                      .groupBy("_hour").agg(F.max("polled_at").alias("_hmax")).collect())
         marks, earlier = [], None
         for hour, newest in sorted(hours):
             before = max_last if last_hour is not None and last_hour < hour else None
@@ -162,12 +175,13 @@ class AlertStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty():
+        hours, days = _hours_and_days(batch)
+        if not hours:
             return
         delay_s = int(self.delay.total_seconds())
-        marks, wm_state = self._hour_marks(batch, batch_id)
+        marks, wm_state = self._hour_marks(batch, batch_id, hours)
         # Stored once summarised: everything below reads a few short columns.
-        fresh = keep_new(P.delivered_polls(batch, self.cap), self.path("deliveries"), batch_id)
+        fresh = keep_new(P.delivered_polls(batch, self.cap), self.path("deliveries"), batch_id, days)
         fresh = fresh.withColumn("_hour", clock_hour("received_at")).join(F.broadcast(marks), on="_hour", how="left")
         behind = F.expr("timestampdiff(SECOND, polled_at, _m)")
         is_late = F.coalesce(F.col("polled_at") < F.col("_m") - F.expr(f"INTERVAL {delay_s} SECONDS"), F.lit(False))

@@ -8,6 +8,8 @@ rejects (partitioned by poll day) and the polls table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,20 +48,23 @@ REJECTS_SCHEMA = T.StructType([
 ])
 
 
-def keep_new(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+def keep_new(rows: DataFrame, path: str, batch_id: int, days: list[dt.date] | None = None) -> DataFrame:
     """Store the first row of each poll that no earlier batch holds, and return these rows read back.
 
     ``rows`` have the poll's key, ``received_at`` and ``snapshot_id``. The stored table is both
     the record of arrived polls and a cut in the lineage. It is laid out by poll day and
-    batch, and only folders of days that the batch holds are looked at.
+    batch, and only folders of days that the batch holds are looked at. A caller that knows
+    these ``days`` saves a pass over ``rows``.
     """
     spark = rows.sparkSession
     first = S.first_landed(rows).withColumn("day", F.to_date("polled_at"))
     schema = T.StructType([*first.schema.fields, T.StructField(C.BATCH, T.LongType())])
-    days = [f"day={r.day}" for r in rows.select(F.to_date("polled_at").alias("day")).distinct().collect()]
-    seen = C.read_folders(spark, path, schema, days).where(F.col(C.BATCH) < batch_id)
+    if days is None:
+        days = [r.day for r in rows.select(F.to_date("polled_at").alias("day")).distinct().collect()]
+    folders = [f"day={day}" for day in days]
+    seen = C.read_folders(spark, path, schema, folders).where(F.col(C.BATCH) < batch_id)
     C.write_batch(first.join(seen.select(*S.POLL_KEY), on=S.POLL_KEY, how="left_anti"), path, batch_id, ["day"])
-    return C.read_folders(spark, path, schema, [f"{day}/{C.BATCH}={batch_id}" for day in days]).drop(C.BATCH)
+    return C.read_folders(spark, path, schema, [f"{folder}/{C.BATCH}={batch_id}" for folder in folders]).drop(C.BATCH)
 
 
 def new_polls(batch: DataFrame, path: str, batch_id: int, cap: int | None = P.DEFAULT_CAP) -> DataFrame:

@@ -182,3 +182,19 @@ def test_short_log_of_a_batch_is_one_ordered_file(spark):
     assert len(written.inputFiles()) == 1
     assert [r["value"] for r in written.collect()] == \
         [r["line"] for r in job.log_table(spark).orderBy("polled_at", "seq").collect()]
+
+
+def test_alert_stream_reads_a_batch_twice(spark):
+    rows = [(i, 440, "demo", ts(f"2024-01-0{i} 08:00:00"), ts(f"2024-01-0{i} 08:00:03"), payload(("A", 5)))
+            for i in (1, 2, 3)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(_):
+        reads.add(1)
+        return True
+
+    batch = snapshots_df(spark, rows).where(F.udf(count, "boolean").asNondeterministic()("snapshot_id"))
+    job = AlertStream(tempfile.mkdtemp(prefix="alert-reads-"), feeds_df(spark))
+    job.process(batch, 0)
+    assert reads.value == 2 * len(rows)  # once for its times, once to decode it
+    assert job.decisions(spark).count() == len(rows)
